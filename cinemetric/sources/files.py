@@ -29,6 +29,8 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType, quote: str =
         .option("nullValue", NULL_MARKER)
         .option("quote", quote)
         .option("escape", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -47,6 +49,8 @@ def write_tsv(df: DataFrame, path: str) -> None:
         .option("quote", "")
         .option("escape", "")
         .option("quoteAll", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .mode("errorifexists")
         .csv(path)
     )
