@@ -42,3 +42,30 @@ def apply_min_max(df: DataFrame, model: MinMaxScalerModel, cols: Sequence[str],
     packed = df.withColumn("__raw", scalar_vector(cols, "__raw"))
     scaled = model.transform(packed).withColumn("__arr", vector_to_array("__scaled"))
     return scaled.withColumns({o: F.col("__arr")[i] for i, o in enumerate(outs)}).drop("__raw", "__scaled", "__arr")
+
+
+# Feature order of the formula-style model input: every prepared column but id and label, in table order.
+TABLE_ORDER = (
+    "nb_words_title", "isAdult", "nb_genres", "nb_directors", "nb_writers",
+    "titleVec", "directorsVec", "writersVec", "genresVec", "startYearNormalize", "durationNormalize",
+)
+# Feature order of the assembled clustering input, flag first.
+ASSEMBLER_ORDER = (
+    "isAdult", "nb_words_title", "nb_genres", "nb_directors", "nb_writers",
+    "titleVec", "directorsVec", "writersVec", "genresVec", "startYearNormalize", "durationNormalize",
+)
+VECTOR_COLUMNS = ("titleVec", "directorsVec", "writersVec", "genresVec")
+
+
+def feature_array(order: Sequence[str] = ASSEMBLER_ORDER) -> Column:
+    """Concatenate scalar and array feature columns, in order, into one array<double>."""
+    parts = [
+        F.col(c).cast("array<double>") if c in VECTOR_COLUMNS else F.array(F.col(c).cast("double"))
+        for c in order
+    ]
+    return F.concat(*parts)
+
+
+def feature_vector(order: Sequence[str] = ASSEMBLER_ORDER) -> Column:
+    """The same concatenation as an ml vector, for estimators."""
+    return array_to_vector(feature_array(order))
