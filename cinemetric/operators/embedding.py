@@ -53,7 +53,8 @@ def fit_embedding(
         maxIter=max_iter,
         windowSize=window,
     )
-    return w2v.fit(df.select(input_col))
+    # Rows reach the model in a fixed order within each partition, so a rerun fits the same vectors.
+    return w2v.fit(df.select(input_col).sortWithinPartitions(input_col))
 
 
 def vocabulary(model: Word2VecModel) -> DataFrame:
