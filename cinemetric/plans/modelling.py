@@ -30,7 +30,7 @@ from cinemetric.operators.features import ASSEMBLER_ORDER, TABLE_ORDER, feature_
 from cinemetric.operators.sampling import VALIDATION_SALT, fold_of, uniform_from_key
 from cinemetric.operators.tuning import SearchResult, cross_validate, refit, validation_split
 from cinemetric.plans.baselines import CONSTANTS, RANDOM_RANGE, RANDOM_SEED
-from cinemetric.plans.preparation import prepare
+from cinemetric.plans.preparation import FeatureModels, prepare
 from cinemetric.plans.extraction import extract
 from cinemetric.plans.splits import SPLIT_KEY, SPLIT_SEED, TRAIN_FRACTION, with_split
 from cinemetric.session import fresh_path
@@ -43,6 +43,8 @@ VALIDATION_FRACTION = 0.75
 # Index of nb_words_title in the formula-order features, the isotonic model's input.
 ISOTONIC_FEATURE = TABLE_ORDER.index("nb_words_title")
 MODEL_NAMES = tuple(c.name for c in regression.compared_candidates())
+# Folder, below a model folder, holding the feature models the tuned models were trained on.
+FEATURES_SUBDIR = "features"
 
 
 @dataclass
@@ -54,6 +56,7 @@ class Comparison:
     models: dict[str, Model]
     train_rows: int
     test_rows: int
+    feature_models: FeatureModels | None = None
 
     def part(self, split: str) -> DataFrame:
         return self.rows.where(F.col("split") == split)
@@ -81,8 +84,11 @@ class Comparison:
         return out
 
     def save(self, model_dir: str) -> None:
+        """Keep the tuned models, and the feature models they were trained on, in ``model_dir``."""
         for name, model in self.models.items():
             model.write().overwrite().save(f"{model_dir}/{name}")
+        if self.feature_models is not None:
+            self.feature_models.save(f"{model_dir}/{FEATURES_SUBDIR}")
 
 
 def modelling_rows(prepared: DataFrame, holdout: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
@@ -117,7 +123,7 @@ def compare(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, parallel
         candidates = regression.compared_candidates(ISOTONIC_FEATURE)
         searches = cross_validate(train, candidates, "fold", FOLDS, "features", LABEL, parallelism)
         models = {name: refit(result, train, "features", LABEL) for name, result in searches.items()}
-        result = Comparison(rows, searches, models, counts.get("train", 0), counts.get("test", 0))
+        result = Comparison(rows, searches, models, counts.get("train", 0), counts.get("test", 0), prep.models)
         _COMPARISONS[key] = result
         return result
 
