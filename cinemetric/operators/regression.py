@@ -23,6 +23,9 @@ from pyspark.ml.regression import (
 )
 
 MODEL_SEED = 42
+# Tree learners: keep node ids on the executors between levels and give each
+# pass more room for node statistics; these change speed, not the fitted trees.
+TREE_SPEED = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10}
 
 
 def grid(**axes) -> list[dict]:
@@ -65,7 +68,7 @@ def generalized_linear_regression() -> Candidate:
 def decision_tree() -> Candidate:
     return Candidate(
         "decision_tree",
-        lambda f, y: DecisionTreeRegressor(featuresCol=f, labelCol=y, seed=MODEL_SEED),
+        lambda f, y: DecisionTreeRegressor(featuresCol=f, labelCol=y, seed=MODEL_SEED, **TREE_SPEED),
         grid(maxDepth=[10, 25]),
     )
 
@@ -73,7 +76,7 @@ def decision_tree() -> Candidate:
 def random_forest() -> Candidate:
     return Candidate(
         "random_forest",
-        lambda f, y: RandomForestRegressor(featuresCol=f, labelCol=y, seed=MODEL_SEED),
+        lambda f, y: RandomForestRegressor(featuresCol=f, labelCol=y, seed=MODEL_SEED, **TREE_SPEED),
         grid(maxDepth=[10, 25], numTrees=[5, 10]),
     )
 
@@ -90,7 +93,7 @@ def gbt_regression() -> Candidate:
     return Candidate(
         "gbt_regression",
         lambda f, y: GBTRegressor(featuresCol=f, labelCol=y, maxIter=20, stepSize=0.1, lossType="squared",
-                                  seed=MODEL_SEED),
+                                  seed=MODEL_SEED, **TREE_SPEED),
         grid(maxDepth=[10, 25]),
     )
 

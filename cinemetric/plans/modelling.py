@@ -108,7 +108,7 @@ _LOCK = threading.Lock()
 _COMPARISONS: dict[tuple, Comparison] = {}
 
 
-def compare(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, parallelism: int = 4) -> Comparison:
+def compare(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, parallelism: int = 8) -> Comparison:
     """Run (or reuse, within this session) the comparison of the films in ``data_dir``."""
     key = (spark.sparkContext.applicationId, data_dir, seed)
     with _LOCK:
@@ -116,7 +116,14 @@ def compare(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, parallel
             return _COMPARISONS[key]
         catalog = load_catalog(spark, data_dir)
         prep = prepare(extract(catalog))
-        rows = modelling_rows(prep.prepared, catalog.holdout, seed).persist(StorageLevel.MEMORY_AND_DISK)
+        # Every fit rereads these rows: spread them evenly over all cores (round-robin,
+        # so many copies of one film cannot crowd one partition) and keep them.
+        partitions = max(1, spark.sparkContext.defaultParallelism)
+        rows = (
+            modelling_rows(prep.prepared, catalog.holdout, seed)
+            .repartition(partitions)
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         counts = {r.split: r["count"] for r in rows.groupBy("split").count().collect()}
         prep.release()
         train = rows.where(F.col("split") == "train")
