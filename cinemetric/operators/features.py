@@ -69,3 +69,13 @@ def feature_array(order: Sequence[str] = ASSEMBLER_ORDER) -> Column:
 def feature_vector(order: Sequence[str] = ASSEMBLER_ORDER) -> Column:
     """The same concatenation as an ml vector, for estimators."""
     return array_to_vector(feature_array(order))
+
+
+def vector_of(df: DataFrame, columns: Sequence[str]) -> Column:
+    """An ml vector from numeric and array columns of ``df``, in the given order."""
+    types = dict(df.dtypes)
+    parts = [
+        F.col(c).cast("array<double>") if types[c].startswith("array") else F.array(F.col(c).cast("double"))
+        for c in columns
+    ]
+    return array_to_vector(F.concat(*parts))

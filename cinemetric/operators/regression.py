@@ -39,6 +39,7 @@ class Candidate:
     name: str
     make: Callable[[str, str], Estimator]
     settings: list[dict]
+    cost: int = 1  # relative fitting cost, used to start expensive fits first
 
     def estimator(self, features: str, label: str, setting: dict) -> Estimator:
         est = self.make(features, label)
@@ -62,6 +63,7 @@ def generalized_linear_regression() -> Candidate:
         "generalized_linear_regression",
         lambda f, y: GeneralizedLinearRegression(featuresCol=f, labelCol=y),
         grid(family=["gaussian", "poisson", "gamma"], link=["identity", "log"], regParam=[0.1, 2.0]),
+        cost=2,
     )
 
 
@@ -70,6 +72,7 @@ def decision_tree() -> Candidate:
         "decision_tree",
         lambda f, y: DecisionTreeRegressor(featuresCol=f, labelCol=y, seed=MODEL_SEED, **TREE_SPEED),
         grid(maxDepth=[10, 25]),
+        cost=3,
     )
 
 
@@ -78,6 +81,7 @@ def random_forest() -> Candidate:
         "random_forest",
         lambda f, y: RandomForestRegressor(featuresCol=f, labelCol=y, seed=MODEL_SEED, **TREE_SPEED),
         grid(maxDepth=[10, 25], numTrees=[5, 10]),
+        cost=10,
     )
 
 
@@ -95,6 +99,7 @@ def gbt_regression() -> Candidate:
         lambda f, y: GBTRegressor(featuresCol=f, labelCol=y, maxIter=20, stepSize=0.1, lossType="squared",
                                   seed=MODEL_SEED, **TREE_SPEED),
         grid(maxDepth=[10, 25]),
+        cost=20,
     )
 
 

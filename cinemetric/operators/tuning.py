@@ -71,6 +71,8 @@ def cross_validate(rows: DataFrame, candidates: list[Candidate], fold_col: str,
     tasks = [
         (c, i, k) for c in candidates for i in range(len(c.settings)) for k in range(folds)
     ]
+    # Start the costliest fits first so they do not finish alone at the end.
+    tasks.sort(key=lambda t: -t[0].cost)
 
     def run(task):
         c, i, k = task
@@ -97,6 +99,7 @@ def validation_split(fit_rows: DataFrame, eval_rows: DataFrame, candidates: list
                      parallelism: int = DEFAULT_PARALLELISM) -> dict[str, SearchResult]:
     """Validation RMSE of every setting on one fixed fitting / validation split."""
     tasks = [(c, i) for c in candidates for i in range(len(c.settings))]
+    tasks.sort(key=lambda t: -t[0].cost)
 
     def run(task):
         c, i = task

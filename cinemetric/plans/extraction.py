@@ -27,7 +27,7 @@ from cinemetric.functions import checks
 from cinemetric.functions.text import cap_list, present, split_tokens, title_tokens
 from cinemetric.session import fresh_path
 from cinemetric.sources.catalog import Catalog, load_catalog
-from cinemetric.sources.files import read_table, write_table
+from cinemetric.sources.files import read_stage, write_table
 
 MOVIE_TYPE = "movie"
 DIRECTOR_CAP = 4
@@ -187,7 +187,7 @@ def run_extraction(
     finally:
         tagged.unpersist()
     spark = catalog.basics.sparkSession
-    return read_table(spark, output_path), read_table(spark, quarantine_path)
+    return read_stage(spark, output_path), read_stage(spark, quarantine_path)
 
 
 def extract_titles(

@@ -104,6 +104,17 @@ def modelling_rows(prepared: DataFrame, holdout: DataFrame, seed: int = SPLIT_SE
     )
 
 
+# Rows per partition of the persisted modelling rows.  Many concurrent fits
+# already keep the cores busy, so small tables do best in few partitions.
+ROWS_PER_PARTITION = 20_000
+
+
+def training_partitions(spark: SparkSession, rows: int) -> int:
+    """Partitions for ``rows`` modelling rows: one per block of rows, at most four per core."""
+    cap = 4 * max(1, spark.sparkContext.defaultParallelism)
+    return max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
+
+
 _LOCK = threading.Lock()
 _COMPARISONS: dict[tuple, Comparison] = {}
 
@@ -116,16 +127,16 @@ def compare(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, parallel
             return _COMPARISONS[key]
         catalog = load_catalog(spark, data_dir)
         prep = prepare(extract(catalog))
-        # Every fit rereads these rows: spread them evenly over all cores (round-robin,
-        # so many copies of one film cannot crowd one partition) and keep them.
-        partitions = max(1, spark.sparkContext.defaultParallelism)
-        rows = (
-            modelling_rows(prep.prepared, catalog.holdout, seed)
-            .repartition(partitions)
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        counts = {r.split: r["count"] for r in rows.groupBy("split").count().collect()}
+        staged = modelling_rows(prep.prepared, catalog.holdout, seed).persist(StorageLevel.MEMORY_AND_DISK)
+        counts = {r.split: r["count"] for r in staged.groupBy("split").count().collect()}
         prep.release()
+        # Every fit rereads these rows: keep them in partitions sized by rows, spread
+        # round-robin so many copies of one film cannot crowd one partition.
+        rows = staged.repartition(training_partitions(spark, sum(counts.values()))).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        rows.count()
+        staged.unpersist()
         train = rows.where(F.col("split") == "train")
         candidates = regression.compared_candidates(ISOTONIC_FEATURE)
         searches = cross_validate(train, candidates, "fold", FOLDS, "features", LABEL, parallelism)

@@ -28,7 +28,7 @@ from cinemetric.plans.extraction import extract
 from cinemetric.plans.splits import SPLIT_SEED, TRAIN_FRACTION, with_split
 from cinemetric.session import fresh_path
 from cinemetric.sources.catalog import load_catalog
-from cinemetric.sources.files import read_table, write_table
+from cinemetric.sources.files import read_stage, write_table
 
 # (list column, output column, vector size) of the four embeddings.
 EMBEDDINGS = (
@@ -139,7 +139,7 @@ def _write_preparation(spark: SparkSession, prep: Preparation, output_path: str
         prep.models.save(model_dir)
     finally:
         prep.release()
-    return read_table(spark, output_path)
+    return read_stage(spark, output_path)
 
 
 def prepare_features(spark: SparkSession, data_dir: str, output_path: str | None = None,

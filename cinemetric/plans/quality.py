@@ -16,8 +16,8 @@ from cinemetric.operators import profiling as prof
 from cinemetric.plans.extraction import JOINED_COLUMNS, JOINED_FILMS_SQL, joined_films, movies
 from cinemetric.session import fresh_path
 from cinemetric.sources.catalog import TABLE_COLUMNS, load_catalog, table_path
-from cinemetric.sources.files import read_table, read_tsv, write_table, write_tsv
 from cinemetric.sources.catalog import string_schema
+from cinemetric.sources.files import read_stage, read_tsv, write_table, write_tsv
 
 RAW_TABLES = ("title_basics", "title_ratings", "title_crew")
 
@@ -122,7 +122,6 @@ def _failures(table: str) -> list[tuple[str, str, F.Column]]:
             reason = reason.when(bad_person(c), F.lit("bad_person"))
         return reason
 
-    rating = checks.strip_spaces("averageRating")
     if table == "title_basics":
         return [
             ("titleType", F.when(~F.col("titleType").isin(*checks.TITLE_TYPES), F.lit("unknown_type"))),
@@ -135,7 +134,6 @@ def _failures(table: str) -> list[tuple[str, str, F.Column]]:
     if table == "title_ratings":
         value = F.col("averageRating").try_cast("double")
         ok = F.col("averageRating").rlike(checks.DECIMAL_PATTERN) & (value >= 1.0) & (value <= 10.0)
-        del rating
         return [
             ("averageRating", F.when(~ok, F.lit("not_rating"))),
             ("numVotes", F.when(~F.col("numVotes").rlike(checks.DIGITS_PATTERN), F.lit("not_count"))),
@@ -181,7 +179,7 @@ def validate_raw_titles(spark: SparkSession, data_dir: str, quarantine_path: str
     """Every malformed raw value with its reason, written as a quarantine table."""
     quarantine_path = quarantine_path or fresh_path(spark, "raw-quarantine")
     write_table(problem_values(spark, data_dir), quarantine_path)
-    return read_table(spark, quarantine_path)
+    return read_stage(spark, quarantine_path)
 
 
 _TYPES_SQL = ", ".join(f"'{t}'" for t in checks.TITLE_TYPES)

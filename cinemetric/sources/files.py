@@ -61,7 +61,8 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
+def read_stage(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stage table written by :func:`write_table`."""
     return spark.read.parquet(path)
 
 
