@@ -33,7 +33,7 @@ from cinemetric.plans.baselines import CONSTANTS, RANDOM_RANGE, RANDOM_SEED
 from cinemetric.plans.preparation import FeatureModels, prepare
 from cinemetric.plans.extraction import extract
 from cinemetric.plans.splits import SPLIT_KEY, SPLIT_SEED, TRAIN_FRACTION, with_split
-from cinemetric.session import fresh_path
+from cinemetric.session import checkpointed, fresh_path
 from cinemetric.sources.catalog import load_catalog
 from cinemetric.sources.files import export_csv, read_exported_csv
 
@@ -131,10 +131,11 @@ def compare(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, parallel
         counts = {r.split: r["count"] for r in staged.groupBy("split").count().collect()}
         prep.release()
         # Every fit rereads these rows: keep them in partitions sized by rows, spread
-        # round-robin so many copies of one film cannot crowd one partition.
-        rows = staged.repartition(training_partitions(spark, sum(counts.values()))).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        # round-robin so many copies of one film cannot crowd one partition.  They are
+        # written as a reliable checkpoint in the shared folder, so a lost executor
+        # rereads them instead of recomputing the extraction and embeddings, then cached.
+        spread = staged.repartition(training_partitions(spark, sum(counts.values())))
+        rows = checkpointed(spread).persist(StorageLevel.MEMORY_AND_DISK)
         rows.count()
         staged.unpersist()
         train = rows.where(F.col("split") == "train")
