@@ -266,7 +266,7 @@ def _split_sql(expr: str, sep: str) -> str:
 
 
 _CLEAN_TITLE_SQL = "regexp_replace(primaryTitle, '[^A-Za-z0-9 ]', '', 'g')"
-_PRESENT_SQL = " AND ".join(f"coalesce({c}, '') <> ''" for c in REQUIRED_FIELDS)
+PRESENT_SQL = " AND ".join(f"coalesce({c}, '') <> ''" for c in REQUIRED_FIELDS)
 
 # Joined movie rows: basics (movies only) x ratings x crew on tconst.
 JOINED_FILMS_SQL = """
@@ -281,7 +281,7 @@ WHERE b.titleType = 'movie'
 # Complete joined rows whose flag is an integer and rating a decimal number.
 WELL_FORMED_FILMS_SQL = f"""
 SELECT * FROM ({JOINED_FILMS_SQL}) j
-WHERE {_PRESENT_SQL}
+WHERE {PRESENT_SQL}
   AND regexp_matches(isAdult, '^[+-]?[0-9]+$') AND TRY_CAST(isAdult AS INTEGER) IS NOT NULL
   AND regexp_matches(averageRating, '^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*$')
 """
@@ -323,6 +323,6 @@ UNION ALL SELECT 'movies', count(*)::BIGINT FROM title_basics WHERE titleType =
 UNION ALL SELECT 'with_ratings', count(*)::BIGINT FROM title_basics b JOIN title_ratings r
     ON r.tconst = b.tconst WHERE b.titleType = 'movie'
 UNION ALL SELECT 'with_crew', count(*)::BIGINT FROM ({JOINED_FILMS_SQL}) j
-UNION ALL SELECT 'complete', count(*)::BIGINT FROM ({JOINED_FILMS_SQL}) j WHERE {_PRESENT_SQL}
+UNION ALL SELECT 'complete', count(*)::BIGINT FROM ({JOINED_FILMS_SQL}) j WHERE {PRESENT_SQL}
 UNION ALL SELECT 'extracted', count(*)::BIGINT FROM ({WELL_FORMED_FILMS_SQL}) e
 """

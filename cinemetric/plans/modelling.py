@@ -307,3 +307,15 @@ def export_test_predictions_csv(spark: SparkSession, data_dir: str, path: str |
     path = path or fresh_path(spark, "test-predictions-csv")
     export_csv(scored.where(F.col("model") == best).select(LABEL, "prediction"), path)
     return read_exported_csv(spark, path, EXPORT_SCHEMA)
+
+
+def holdout_prediction_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hold-out film: its rating and the lowest, highest, mean and spread of the five models' predictions."""
+    scored = score_holdout_titles(spark, data_dir)
+    return scored.groupBy("id", LABEL).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_predictions"),
+        F.min("prediction").alias("min_prediction"),
+        F.max("prediction").alias("max_prediction"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.stddev_pop("prediction").alias("stddev_pop_prediction"),
+    )

@@ -7,16 +7,24 @@ name go below the shared folder the cluster configures as
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, as a URI string."""
-    directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder, as a URI string.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``).  A
+    local-mode session, where driver and executors share one machine, gets a
+    fresh temporary folder when none is set.
+    """
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not directory and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        directory = sc.getCheckpointDir()
     if not directory:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder that every "

@@ -143,3 +143,10 @@ def test_zero_vector_and_single_cluster_fail_clearly(spark):
     one = spark.createDataFrame([([1.0, 0.0], 0), ([0.0, 1.0], 0)], "features array<double>, cluster int")
     with pytest.raises(ValueError, match="at least two"):
         km.silhouette(one)
+
+
+def test_assignment_crosstab_and_spread(spark, small_dir, comparison):
+    cross = clusters.cluster_assignment_comparison(spark, small_dir).collect()
+    assert sum(r.n for r in cross) == comparison.train.count()
+    spread = modelling.holdout_prediction_spread(spark, small_dir).collect()
+    assert all(r.min_prediction <= r.mean_prediction <= r.max_prediction for r in spread)

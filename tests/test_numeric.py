@@ -87,3 +87,8 @@ def test_scaling_laws(spark, odd_dir):
         assert min(vals) == pytest.approx(-1.0) and max(vals) == pytest.approx(1.0)
     by_year = sorted(rows, key=lambda r: r.year)
     assert all(a.year_scaled <= b.year_scaled for a, b in zip(by_year, by_year[1:]))
+
+
+def test_quarantine_summary_matches_sql(spark, odd_dir):
+    from cinemetric.plans import quarantine
+    assert_matches_sql(quarantine.quarantine_summary(spark, odd_dir), odd_dir, quarantine.QUARANTINE_SUMMARY_SQL)
