@@ -14,6 +14,7 @@ test and hold-out films cannot leak into the features.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -89,15 +90,22 @@ def _is_numeric() -> F.Column:
 def fit_feature_models(rows: DataFrame, seed: int = 42, num_partitions: int | None = None) -> FeatureModels:
     """Fit the four embeddings and the scaler on ``rows`` (numeric films)."""
     with_words = remove_stop_words(rows, "title", "title_no_stop")
-    embeddings, sizes = {}, {}
-    for list_col, vec_col, size in EMBEDDINGS:
-        model = fit_embedding(with_words, list_col, size, seed=seed, num_partitions=num_partitions)
-        embeddings[vec_col] = model
-        sizes[vec_col] = vocabulary_size(model)
+    embeddings = fit_embeddings(with_words, seed=seed, num_partitions=num_partitions)
+    sizes = {vec_col: vocabulary_size(model) for vec_col, model in embeddings.items()}
     scaler = fit_min_max(rows, [c for c, _ in SCALED])
     return FeatureModels(embeddings, scaler, sizes)
 
 
+def fit_embeddings(rows: DataFrame, seed: int = 42, num_partitions: int | None = None) -> dict[str, Word2VecModel]:
+    """Fit the four list embeddings; the fits are independent, so they run as concurrent jobs."""
+    def fit(spec):
+        list_col, vec_col, size = spec
+        return vec_col, fit_embedding(rows, list_col, size, seed=seed, num_partitions=num_partitions)
+
+    with ThreadPoolExecutor(max_workers=len(EMBEDDINGS)) as pool:
+        return dict(pool.map(fit, EMBEDDINGS))
+
+
 @dataclass
 class Preparation:
     prepared: DataFrame
@@ -172,13 +180,11 @@ def embed_token_lists(spark: SparkSession, data_dir: str, model_dir: str | None
     """Each film's four list embeddings; the fitted vocabularies and vectors are kept in ``model_dir``."""
     extracted = extract(load_catalog(spark, data_dir, with_holdout=False))
     rows = remove_stop_words(extracted, "title", "title_no_stop").persist(StorageLevel.MEMORY_AND_DISK)
+    # The four fits reuse the persisted rows; they stay cached for the returned plan.
+    models = fit_embeddings(rows, seed=seed)
     out = rows
-    models = {}
-    # Four fits reuse the persisted rows; they stay cached for the returned plan.
-    for list_col, vec_col, size in EMBEDDINGS:
-        model = fit_embedding(rows, list_col, size, seed=seed)
-        models[vec_col] = model
-        out = embed(out, model, list_col, vec_col)
+    for list_col, vec_col, _ in EMBEDDINGS:
+        out = embed(out, models[vec_col], list_col, vec_col)
     model_dir = model_dir or fresh_path(spark, "embeddings")
     for name, model in models.items():
         model.write().overwrite().save(f"{model_dir}/{name}")
