@@ -66,19 +66,64 @@ def describe_column(df: DataFrame, value: Column | str) -> DataFrame:
     )
 
 
-def medians(df: DataFrame, values: dict[str, Column | str]) -> DataFrame:
-    """Exact medians (mean of the two middle values for an even count).
-
-    Spark's exact percentile keeps one counter per distinct value, merged
-    map-side, so memory grows with the number of distinct values rather than
-    with the rows; ratings and list lengths have few distinct values.
+def exact_median(df: DataFrame, value: Column | str) -> float | None:
+    """Exact median of a numeric column (mean of the two middle values for an even count).
+
+    A distributed selection: values are counted per distinct value (combined
+    map-side), range-partitioned by value, and only one total per range
+    partition reaches the driver.  The middle rank is then found inside the
+    one or two range partitions that hold it, so no task or driver ever
+    holds all values or all distinct values.
     """
-    return df.agg(
-        *[
-            F.median(F.col(v) if isinstance(v, str) else v).cast("double").alias(name)
-            for name, v in values.items()
-        ]
+    spark = df.sparkSession
+    x = F.col(value) if isinstance(value, str) else value
+    counts = (
+        df.select(x.cast("double").alias("__x"))
+        .where(F.col("__x").isNotNull())
+        .groupBy("__x")
+        .agg(F.count(F.lit(1)).alias("__c"))
     )
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    # Persisted so both uses below see the same range boundaries.
+    ranged = counts.repartitionByRange(parts, "__x").withColumn("__p", F.spark_partition_id()).persist()
+    try:
+        totals = sorted(
+            (r["__p"], r["__c"]) for r in ranged.groupBy("__p").agg(F.sum("__c").alias("__c")).collect()
+        )
+        n = sum(c for _, c in totals)
+        if n == 0:
+            return None
+
+        def kth(rank: int) -> float:
+            before = 0
+            for part, c in totals:
+                if before + c >= rank:
+                    order = Window.partitionBy("__p").orderBy("__x").rowsBetween(Window.unboundedPreceding, 0)
+                    local = (
+                        ranged.where(F.col("__p") == part)
+                        .withColumn("__cum", F.sum("__c").over(order))
+                        .where(F.col("__cum") >= rank - before)
+                        .agg(F.min("__x"))
+                        .first()[0]
+                    )
+                    return float(local)
+                before += c
+            raise AssertionError("rank beyond the counted values")
+
+        low, high = (n + 1) // 2, n // 2 + 1
+        a = kth(low)
+        b = a if high == low else kth(high)
+        return (a + b) / 2.0
+    finally:
+        ranged.unpersist()
+
+
+def medians(df: DataFrame, values: dict[str, Column | str]) -> DataFrame:
+    """One row of exact medians, one column per named value (null when there are no values)."""
+    spark = df.sparkSession
+    row = [(exact_median(df, v),) for v in values.values()]
+    schema = ", ".join(f"{name} double" for name in values)
+    return spark.createDataFrame([tuple(r[0] for r in row)], schema)
 
 
 def stats_columns(value: str) -> list[Column]:

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from cinemetric.operators import regression
 from cinemetric.operators.evaluation import grouped_metrics, metric_columns, uniform_prediction
+from cinemetric.operators.profiling import exact_median
 from cinemetric.operators.features import ASSEMBLER_ORDER, TABLE_ORDER, feature_array, feature_vector
 from cinemetric.operators.sampling import VALIDATION_SALT, fold_of, uniform_from_key
 from cinemetric.operators.tuning import SearchResult, cross_validate, refit, validation_split
@@ -267,7 +268,7 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     models = grouped_metrics(comp.predictions(comp.test), "model", LABEL, "prediction").select(
         F.col("model").alias("predictor"), F.lit("model").alias("kind"), "mse", "rmse", "mae", "r2"
     )
-    median = comp.train.agg(F.median(LABEL).cast("double")).first()[0]
+    median = exact_median(comp.train, LABEL)
     test = comp.test.select(LABEL)
     guesses = {f"constant_{int(c)}": F.lit(float(c)) for c in CONSTANTS}
     guesses["median"] = F.lit(median).cast("double")

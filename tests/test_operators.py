@@ -63,3 +63,11 @@ def test_medians_even_and_odd(spark):
     assert row.mx == 3.0 and row.mk == 2.5
     empty = prof.medians(df.where("k > 9"), {"mx": "x"}).first()
     assert empty.mx is None
+
+
+@pytest.mark.parametrize("values", [[5.0], [2.0, 1.0], [3.0, 1.0, 2.0, 2.0], [float(i % 17) for i in range(1001)],
+                                    [0.1 * i for i in range(2000)] + [7.0] * 700])
+def test_exact_median_matches_sorting(spark, values):
+    import statistics
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double").repartition(5)
+    assert prof.exact_median(df, "x") == pytest.approx(statistics.median(values))
