@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from cinemetric.plans import extraction
 from cinemetric.plans.extraction import EXTRACTED_COLUMNS, EXTRACTED_FILMS_SQL
