@@ -68,3 +68,32 @@ def load_catalog(spark: SparkSession, data_dir: str, with_holdout: bool = True)
         crew=read_table(spark, data_dir, "title_crew"),
         holdout=read_table(spark, data_dir, "holdout_titles") if with_holdout else None,
     )
+
+
+def write_bucketed_catalog(spark: SparkSession, data_dir: str, database: str, location: str,
+                           buckets: int) -> None:
+    """Store the three raw tables as tables bucketed and sorted by ``tconst``.
+
+    All three share the bucket count, so later extractions join them bucket by
+    bucket without shuffling any side.  Each table is written once, at
+    ``location/<table>``, and registered as ``database.<table>``.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    for table in ("title_basics", "title_ratings", "title_crew"):
+        (
+            read_table(spark, data_dir, table)
+            .write.bucketBy(buckets, "tconst")
+            .sortBy("tconst")
+            .option("path", f"{location}/{table}")
+            .mode("errorifexists")
+            .saveAsTable(f"{database}.{table}")
+        )
+
+
+def load_bucketed_catalog(spark: SparkSession, database: str) -> Catalog:
+    """The raw tables written by :func:`write_bucketed_catalog`."""
+    return Catalog(
+        basics=spark.table(f"{database}.title_basics"),
+        ratings=spark.table(f"{database}.title_ratings"),
+        crew=spark.table(f"{database}.title_crew"),
+    )

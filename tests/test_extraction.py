@@ -89,3 +89,21 @@ def test_made_up_rows_edge_cases(spark, scratch):
     # A rerun replaces the table rather than adding to it.
     again = extraction.extract_titles(spark, scratch, f"{scratch}/out", f"{scratch}/quarantine")
     assert again.count() == 3
+
+
+def test_bucketed_catalog_joins_without_shuffle(spark, small_dir, scratch):
+    from cinemetric.sources.catalog import load_bucketed_catalog, write_bucketed_catalog
+
+    database = "bucketed_" + scratch.rsplit("-", 1)[-1].lower().replace("_", "")
+    write_bucketed_catalog(spark, small_dir, database, f"{scratch}/tables", 4)
+    catalog = load_bucketed_catalog(spark, database)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        films = extraction.extract(catalog)
+        plan = films._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange hashpartitioning(tconst" not in plan
+        expected = extraction.extracted_films(spark, small_dir)
+        assert films.exceptAll(expected).count() == 0 and expected.exceptAll(films).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
