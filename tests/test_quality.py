@@ -40,3 +40,35 @@ def test_tsv_unclosed_quote_and_empty(spark, scratch):
     write_tsv(spark.createDataFrame(rows, schema), f"{scratch}/t")
     got = sorted(read_tsv(spark, f"{scratch}/t", schema).collect(), key=repr)
     assert [tuple(r) for r in got] == sorted([('"open quote', None, None), (" padded ", "x", "y")], key=repr)
+
+
+def test_validation_reasons_on_made_up_rows(spark, scratch):
+    # Made-up raw rows, one per validation rule; keys are invented.
+    from cinemetric.sources.catalog import BASICS_COLUMNS, CREW_COLUMNS, RATINGS_COLUMNS, string_schema
+    basics = [
+        ("tt1", "Movie", "A", None, "x", "99", "2001", "1h", "Drama,,Comedy"),
+        ("tt2", "movie", "B", None, "0", "1999", None, "90", "Drama"),
+        ("tt2", "movie", "B", None, "0", "1999", None, "90", "Drama"),
+        ("tt3", "", "C", None, "", None, "", "", ""),
+    ]
+    ratings = [("tt1", "7,3", "12a"), ("tt2", " 6.5", "10"), ("tt3", "10.5", None), ("tt4", "9.0", "5")]
+    crew = [("tt1", "nm1, nm2", "nm3,xx4"), ("tt2", "nm1,", "nm2"), ("tt3", "", "xx9")]
+    for name, rows, cols in [("title_basics", basics, BASICS_COLUMNS), ("title_ratings", ratings, RATINGS_COLUMNS),
+                             ("title_crew", crew, CREW_COLUMNS)]:
+        spark.createDataFrame(rows, string_schema(cols)).write.parquet(f"{scratch}/{name}.parquet")
+    got = {(r.table_name, r.tconst, r.column_name, r.reason) for r in quality.problem_values(spark, scratch).collect()}
+    assert got == {
+        ("title_basics", "tt1", "titleType", "unknown_type"),
+        ("title_basics", "tt1", "isAdult", "not_flag"),
+        ("title_basics", "tt1", "startYear", "not_year"),
+        ("title_basics", "tt1", "runtimeMinutes", "not_minutes"),
+        ("title_basics", "tt1", "genres", "bad_list"),
+        ("title_ratings", "tt1", "averageRating", "not_rating"),
+        ("title_ratings", "tt1", "numVotes", "not_count"),
+        ("title_ratings", "tt2", "averageRating", "not_rating"),
+        ("title_ratings", "tt3", "averageRating", "not_rating"),
+        ("title_crew", "tt1", "directors", "bad_list"),
+        ("title_crew", "tt1", "writers", "bad_person"),
+        ("title_crew", "tt2", "directors", "bad_list"),
+        ("title_crew", "tt3", "writers", "bad_person"),
+    }
