@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.ml.feature import PCA
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,30 +59,22 @@ FROM nums
 
 
 def correlation_matrix(df: DataFrame, variables) -> DataFrame:
-    """(a, b, r): Pearson correlation of every ordered pair, from one aggregate.
+    """(a, b, r): Pearson correlation of every ordered pair of ``variables``.
 
-    r is NaN when either variable has zero variance, the diagonal included.
+    One pass: the variables are packed into a vector and Spark's correlation
+    statistic aggregates them into a small matrix (variables x variables),
+    the only thing that reaches the driver.  r is NaN when either variable has
+    zero variance, the diagonal included.
     """
     variables = list(variables)
-    aggs = [F.stddev_pop(F.col(v).cast("double")).alias(f"sd_{i}") for i, v in enumerate(variables)]
-    for i, j in itertools.combinations(range(len(variables)), 2):
-        aggs.append(F.covar_pop(F.col(variables[i]).cast("double"), F.col(variables[j]).cast("double")).alias(f"cov_{i}_{j}"))
-    one_row = df.agg(*aggs)
-    nan = F.lit(float("nan"))
-
-    def r(i: int, j: int):
-        sd_i, sd_j = F.col(f"sd_{i}"), F.col(f"sd_{j}")
-        if i == j:
-            return F.when(sd_i > 0, F.lit(1.0)).otherwise(nan)
-        cov = F.col(f"cov_{min(i, j)}_{max(i, j)}")
-        return F.when((sd_i > 0) & (sd_j > 0), F.try_divide(cov, sd_i * sd_j)).otherwise(nan)
-
-    pairs = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r(i, j).alias("r"))
+    packed = df.select(scalar_vector(variables, "__v"))
+    matrix = Correlation.corr(packed, "__v", "pearson").first()[0].toArray()
+    data = [
+        (a, b, float(matrix[i][j]))
         for i, a in enumerate(variables)
         for j, b in enumerate(variables)
     ]
-    return one_row.select(F.inline(F.array(*pairs)))
+    return df.sparkSession.createDataFrame(data, "a string, b string, r double")
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
