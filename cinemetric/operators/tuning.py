@@ -116,3 +116,12 @@ def validation_split(fit_rows: DataFrame, eval_rows: DataFrame, candidates: list
 def refit(result: SearchResult, rows: DataFrame, features: str = "features", label: str = "label"):
     """Fit the chosen setting on all training rows."""
     return result.candidate.estimator(features, label, result.best_setting).fit(rows)
+
+
+def refit_all(results: dict[str, SearchResult], rows: DataFrame, features: str = "features",
+              label: str = "label", parallelism: int = DEFAULT_PARALLELISM) -> dict:
+    """Refit every candidate's chosen setting on all training rows, as concurrent jobs."""
+    names = sorted(results, key=lambda n: -results[n].candidate.cost)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        models = list(pool.map(lambda n: refit(results[n], rows, features, label), names))
+    return dict(zip(names, models))

@@ -29,7 +29,7 @@ from cinemetric.operators.evaluation import grouped_metrics, metric_columns, uni
 from cinemetric.operators.profiling import exact_median
 from cinemetric.operators.features import ASSEMBLER_ORDER, TABLE_ORDER, feature_array, feature_vector
 from cinemetric.operators.sampling import VALIDATION_SALT, fold_of, uniform_from_key
-from cinemetric.operators.tuning import SearchResult, cross_validate, refit, validation_split
+from cinemetric.operators.tuning import SearchResult, cross_validate, refit, refit_all, validation_split
 from cinemetric.plans.baselines import CONSTANTS, RANDOM_RANGE, RANDOM_SEED
 from cinemetric.plans.preparation import FeatureModels, prepare
 from cinemetric.plans.extraction import extract
@@ -142,7 +142,7 @@ def compare(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, parallel
         train = rows.where(F.col("split") == "train")
         candidates = regression.compared_candidates(ISOTONIC_FEATURE)
         searches = cross_validate(train, candidates, "fold", FOLDS, "features", LABEL, parallelism)
-        models = {name: refit(result, train, "features", LABEL) for name, result in searches.items()}
+        models = refit_all(searches, train, "features", LABEL, parallelism)
         result = Comparison(rows, searches, models, counts.get("train", 0), counts.get("test", 0), prep.models)
         _COMPARISONS[key] = result
         return result
