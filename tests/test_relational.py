@@ -35,3 +35,20 @@ def test_formula_features_follow_table_order(spark):
     df = spark.createDataFrame([("f1", 2, [0.5, 0.25], 7.0, 0.1)], "id string, a int, v array<double>, y double, b double")
     row = rel.formula_features(df, "y", exclude=["id"]).first()
     assert list(row.features) == [2.0, 0.5, 0.25, 0.1] and row.label == 7.0
+
+
+def test_keep_and_exclude_ids_and_views(spark):
+    from cinemetric.functions.text import token_count
+    from cinemetric.operators.sampling import exclude_ids, keep_ids
+    from cinemetric.sources.files import register_view
+
+    films = spark.createDataFrame([("a", ["x"]), ("a", ["x", "y"]), ("b", []), (None, ["z"])], "id string, toks array<string>")
+    ids = spark.createDataFrame([("a",), ("a",), ("c",)], "tconst string")
+    kept = keep_ids(films, "id", ids).collect()
+    assert sorted(len(r.toks) for r in kept) == [1, 2]  # repeated ids never multiply rows
+    rest = exclude_ids(films, "id", ids).collect()
+    assert [r.id for r in rest] == ["b"]  # a null id passes neither filter
+    register_view(films, "films_view")
+    counts = spark.sql("SELECT id FROM films_view").count()
+    assert counts == 4
+    assert sorted(r[0] for r in films.select(token_count("toks")).collect()) == [0, 1, 1, 2]
