@@ -23,9 +23,31 @@ from pyspark.sql import functions as F
 
 # Word-vector values (tokens x size) the broadcast plan may ship to every task.
 DEFAULT_BROADCAST_LIMIT = 20_000_000
+# Distinct tokens a fit may gather on the driver (MLlib builds the vocabulary there).
+DEFAULT_MAX_VOCABULARY = 10_000_000
 EMBEDDING_SEED = 42
 
 
+def check_vocabulary(df: DataFrame, input_col: str, min_count: int, max_vocabulary: int | None) -> None:
+    """Refuse a fit whose vocabulary would not fit the driver, before any of it is gathered.
+
+    The distinct tokens are estimated in one pass with a mergeable sketch; with
+    ``min_count`` above 1 fewer tokens survive, so the estimate is an upper bound.
+    """
+    if max_vocabulary is None:
+        return
+    estimate = (
+        df.select(F.explode(input_col).alias("__t"))
+        .agg(F.approx_count_distinct("__t", rsd=0.02))
+        .first()[0]
+    )
+    if estimate > max_vocabulary:
+        raise ValueError(
+            f"about {estimate} distinct tokens in {input_col}, above the {max_vocabulary} the driver "
+            f"may hold; raise min_count (now {min_count}) or max_vocabulary"
+        )
+
+
 def fit_embedding(
     df: DataFrame,
     input_col: str,
@@ -35,12 +57,15 @@ def fit_embedding(
     num_partitions: int | None = None,
     max_iter: int = 1,
     window: int = 5,
+    max_vocabulary: int | None = DEFAULT_MAX_VOCABULARY,
 ) -> Word2VecModel:
     """Fit a skip-gram model on a token-list column; every token is kept when ``min_count`` is 0.
 
     Training runs on ``num_partitions`` partitions (by default the session's
-    parallelism) rather than Spark's default single partition.
+    parallelism) rather than Spark's default single partition.  The
+    vocabulary size is checked first (see :func:`check_vocabulary`).
     """
+    check_vocabulary(df, input_col, min_count, max_vocabulary)
     if num_partitions is None:
         num_partitions = max(1, df.sparkSession.sparkContext.defaultParallelism)
     w2v = Word2Vec(
