@@ -92,3 +92,19 @@ def test_scaling_laws(spark, odd_dir):
 def test_quarantine_summary_matches_sql(spark, odd_dir):
     from cinemetric.plans import quarantine
     assert_matches_sql(quarantine.quarantine_summary(spark, odd_dir), odd_dir, quarantine.QUARANTINE_SUMMARY_SQL)
+
+
+def test_director_experience_matches_sql(spark, odd_dir):
+    from cinemetric.plans import careers
+    assert_matches_sql(careers.director_experience_effect(spark, odd_dir), odd_dir,
+                       careers.DIRECTOR_EXPERIENCE_EFFECT_SQL, digits=6)
+
+
+def test_director_experience_counts_earlier_years_only(spark):
+    from cinemetric.plans import careers
+    films = spark.createDataFrame(
+        [(["d1"], 2000.0, 5.0), (["d1"], 2000.0, 6.0), (["d1", "d2"], 2001.0, 7.0), (["d2"], 2003.0, 8.0)],
+        "directors array<string>, year double, ratings double",
+    )
+    got = sorted((r.director, r.year, r.earlier_films) for r in careers.director_experience(films).collect())
+    assert got == [("d1", 2000.0, 0), ("d1", 2000.0, 0), ("d1", 2001.0, 2), ("d2", 2003.0, 1)]
