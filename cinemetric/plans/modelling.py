@@ -85,9 +85,13 @@ class Comparison:
         return out
 
     def save(self, model_dir: str) -> None:
-        """Keep the tuned models, and the feature models they were trained on, in ``model_dir``."""
+        """Keep the tuned models, and the feature models they were trained on, in ``model_dir``.
+
+        Existing model folders are never replaced: saving into a folder that
+        already holds a model fails.
+        """
         for name, model in self.models.items():
-            model.write().overwrite().save(f"{model_dir}/{name}")
+            model.write().save(f"{model_dir}/{name}")
         if self.feature_models is not None:
             self.feature_models.save(f"{model_dir}/{FEATURES_SUBDIR}")
 

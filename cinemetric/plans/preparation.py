@@ -56,9 +56,10 @@ class FeatureModels:
     vocab_sizes: dict[str, int] = field(default_factory=dict)
 
     def save(self, path: str) -> None:
+        """Write the five models below ``path``; fails rather than replace an existing model."""
         for out, model in self.embeddings.items():
-            model.write().overwrite().save(f"{path}/{out}")
-        self.scaler.write().overwrite().save(f"{path}/scaler")
+            model.write().save(f"{path}/{out}")
+        self.scaler.write().save(f"{path}/scaler")
 
     @classmethod
     def load(cls, path: str) -> FeatureModels:
@@ -187,7 +188,7 @@ def embed_token_lists(spark: SparkSession, data_dir: str, model_dir: str | None
         out = embed(out, models[vec_col], list_col, vec_col)
     model_dir = model_dir or fresh_path(spark, "embeddings")
     for name, model in models.items():
-        model.write().overwrite().save(f"{model_dir}/{name}")
+        model.write().save(f"{model_dir}/{name}")
     return out.select("id", *[vec for _, vec, _ in EMBEDDINGS])
 
 
