@@ -14,13 +14,17 @@ from pyspark.sql import types as T
 NULL_MARKER = "\\N"
 
 
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType, quote: str = "") -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, schema: T.StructType, quote: str = "",
+             mode: str = "FAILFAST") -> DataFrame:
     """Read tab-separated text with a header line, where ``\\N`` marks null.
 
     ``quote=""`` turns quoting off, so a title that opens a quote and never
     closes it stays an ordinary value instead of swallowing the rest of the
     line.  Empty fields come back as null.  The schema is declared, never
     inferred; columns are bound by position, the header line is skipped.
+    ``mode="FAILFAST"`` stops on a line with the wrong number of fields; with
+    ``quote='"'`` use ``mode="PERMISSIVE"``, where such a line keeps its
+    swallowed field and nulls in the fields it lost.
     """
     return (
         spark.read.schema(schema)
@@ -31,7 +35,7 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType, quote: str =
         .option("escape", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "FAILFAST")
+        .option("mode", mode)
         .csv(path)
     )
 

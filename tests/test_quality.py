@@ -72,3 +72,16 @@ def test_validation_reasons_on_made_up_rows(spark, scratch):
         ("title_crew", "tt2", "directors", "bad_list"),
         ("title_crew", "tt3", "writers", "bad_person"),
     }
+
+
+def test_tsv_quoting_on_swallows_an_unclosed_quote(spark, scratch):
+    from cinemetric.sources.catalog import string_schema
+    from cinemetric.sources.files import read_tsv, write_tsv
+    schema = string_schema(["a", "b", "c"])
+    write_tsv(spark.createDataFrame([('"open quote', "x", "y"), ("plain", "p", "q")], schema), f"{scratch}/t")
+    quoted = {r.a.split("\t")[0]: r for r in read_tsv(spark, f"{scratch}/t", schema, quote='"', mode="PERMISSIVE").collect()}
+    assert quoted["plain"].b == "p"
+    swallowed = [r for k, r in quoted.items() if k != "plain"]
+    assert len(swallowed) == 1 and swallowed[0].c is None
+    plain = {r.a: r for r in read_tsv(spark, f"{scratch}/t", schema).collect()}
+    assert plain['"open quote'].b == "x" and plain['"open quote'].c == "y"
