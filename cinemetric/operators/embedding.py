@@ -26,6 +26,8 @@ DEFAULT_BROADCAST_LIMIT = 20_000_000
 # Distinct tokens a fit may gather on the driver (MLlib builds the vocabulary there).
 DEFAULT_MAX_VOCABULARY = 10_000_000
 EMBEDDING_SEED = 42
+# Token lists per training partition when the partition count is not given.
+LISTS_PER_PARTITION = 200_000
 
 
 def check_vocabulary(df: DataFrame, input_col: str, min_count: int, max_vocabulary: int | None) -> None:
@@ -61,13 +63,16 @@ def fit_embedding(
 ) -> Word2VecModel:
     """Fit a skip-gram model on a token-list column; every token is kept when ``min_count`` is 0.
 
-    Training runs on ``num_partitions`` partitions (by default the session's
-    parallelism) rather than Spark's default single partition.  The
-    vocabulary size is checked first (see :func:`check_vocabulary`).
+    Training runs on ``num_partitions`` partitions; by default one per
+    ``LISTS_PER_PARTITION`` lists, at most one per core.  A single partition
+    fits exactly the same vectors on every run; several partitions train in
+    parallel and average their updates, so vectors then vary slightly between
+    runs.  The vocabulary size is checked first (see :func:`check_vocabulary`).
     """
     check_vocabulary(df, input_col, min_count, max_vocabulary)
     if num_partitions is None:
-        num_partitions = max(1, df.sparkSession.sparkContext.defaultParallelism)
+        cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
+        num_partitions = max(1, min(cores, -(-df.count() // LISTS_PER_PARTITION)))
     w2v = Word2Vec(
         inputCol=input_col,
         outputCol=f"{input_col}__vec",

@@ -67,3 +67,12 @@ def test_vocabulary_guard_refuses_oversized_fit(spark):
         embedding.fit_embedding(df, "toks", 3, max_vocabulary=100)
     model = embedding.fit_embedding(df, "toks", 3, max_vocabulary=1000, num_partitions=1)
     assert embedding.vocabulary_size(model) == 400
+
+
+def test_small_fits_repeat_exactly(spark, small_dir):
+    from cinemetric.plans.extraction import extracted_films
+    films = extracted_films(spark, small_dir).select("directors").persist()
+    first = {r.word: list(r.vector) for r in embedding.fit_embedding(films, "directors", 4).getVectors().collect()}
+    second = {r.word: list(r.vector) for r in embedding.fit_embedding(films, "directors", 4).getVectors().collect()}
+    assert first == second
+    films.unpersist()
