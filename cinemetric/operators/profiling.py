@@ -247,17 +247,28 @@ def cap_coverage(distribution: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
+# Repeated keys that may be broadcast to the semi join; beyond this they are shuffled.
+DUPLICATE_KEYS_BROADCAST_LIMIT = 2_000_000
+
+
+def duplicate_keys(df: DataFrame, key: str, broadcast_limit: int = DUPLICATE_KEYS_BROADCAST_LIMIT) -> DataFrame:
     """(key, n_rows, n_distinct) for keys on two or more rows; nulls compare equal.
 
-    Copies are first collapsed per distinct row (partial aggregation folds a
-    large group of copies map-side), then counted per key.
+    Repeated keys are found from the key column alone (a narrow, map-side
+    combined aggregate) and counted.  Up to ``broadcast_limit`` of them are
+    broadcast to a semi join, so whole rows are never shuffled just to find
+    them; beyond that the semi join shuffles.  Only rows of repeated keys are
+    then collapsed per distinct row and counted per key.  The repeated keys
+    stay cached for the returned plan.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    return (
-        per_row.groupBy(key)
-        .agg(F.sum("__copies").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
-        .where(F.col("n_rows") > 1)
+    repeated = (
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(key).persist()
+    )
+    keys = F.broadcast(repeated) if repeated.count() <= broadcast_limit else repeated
+    rows = df.join(keys, key, "left_semi")
+    per_row = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    return per_row.groupBy(key).agg(
+        F.sum("__copies").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_distinct")
     )
 
 

@@ -71,3 +71,11 @@ def test_exact_median_matches_sorting(spark, values):
     import statistics
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double").repartition(5)
     assert prof.exact_median(df, "x") == pytest.approx(statistics.median(values))
+
+
+def test_duplicate_keys_same_result_without_broadcast(spark):
+    df = spark.createDataFrame(
+        [("k1", None), ("k1", None), ("k2", "a"), ("k2", "b"), ("k2", "a"), ("k3", "z")], "tconst string, v string"
+    )
+    shuffled = {r.tconst: (r.n_rows, r.n_distinct) for r in prof.duplicate_keys(df, "tconst", broadcast_limit=0).collect()}
+    assert shuffled == {"k1": (2, 1), "k2": (3, 2)}
