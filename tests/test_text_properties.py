@@ -42,3 +42,14 @@ def test_title_tokens_match_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(title_tokens("s")).collect()]
     assert got == [cleaned_title(v) for v in values]
+
+
+def test_invalid_arguments_are_refused():
+    import pytest
+
+    from cinemetric.functions.text import cap_list
+
+    with pytest.raises(ValueError):
+        cap_list("directors", 0)
+    with pytest.raises(ValueError):
+        split_tokens("genres", ", ")
