@@ -13,8 +13,10 @@ compares all pairs:
 2. Under each key, sets are first compared with one hub only, the smallest set
    under the key, which settles large groups of near copies in linear work.
 3. Sets that share a key but are still in different components are compared
-   pair by pair.  Together the two steps confirm or refute every candidate
-   link that could join two components.
+   pair by pair.  Where many sets share a key without being alike, because a
+   widespread passage fills much of each, candidates are found by their rarest
+   shingles instead, which misses no link.  Together the steps confirm or
+   refute every candidate link that could join two components.
 
 Similarities are computed on the full sets of the two whole texts.
 """
@@ -26,12 +28,13 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetric.llm.components import connected_components
+from cinemetric.llm.tables import stored
 from cinemetric.llm.words import mixed, shingles
-from cinemetric.session import checkpointed, fresh_path
+from cinemetric.session import checkpointed
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 75  # per cent
@@ -39,6 +42,8 @@ CHUNKS, VALUES, BITS = 10, 5, 11
 #: Signatures of pairs with the least similarity differ in 12.5 of 50 places on average;
 #: fewer than one in a million of them differ in more than this.
 MAX_DISTANCE = 28
+#: Keys with more sets than this, in several components, give way to an exact search by rare shingles.
+CROWD = 50
 #: Members of one hub go to tasks in groups of about this many.
 GROUP_ROWS = 2000
 
@@ -103,9 +108,15 @@ def _distance(left: str, right: str) -> Column:
     return reduce(lambda a, b: a + b, counts)
 
 
-def _similar_sizes(left: str, right: str) -> Column:
-    small, large = F.least(f"{left}.n_shingles", f"{right}.n_shingles"), F.greatest(f"{left}.n_shingles", f"{right}.n_shingles")
-    return small * 100 >= large * MIN_SIMILARITY
+def _may_match(left: str, right: str) -> Column:
+    """Whether two sets can be similar enough, going by their sizes and the ranks of a shared item.
+
+    Both sets are in one common order.  If the item is the first that they
+    share, the rest of the smaller remainder is all that they can share besides.
+    """
+    sizes = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
+    shared = F.least(*[F.col(f"{side}.n_shingles") - F.col(f"{side}.rank") for side in (left, right)]) + 1
+    return shared * 100 >= (sizes - shared) * MIN_SIMILARITY
 
 
 def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,6 +150,51 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return dealt.select("a", "b", F.col("text").cast("binary").alias("text")).mapInPandas(_confirm, "a long, b long")
 
 
+def _homes(filed: DataFrame) -> DataFrame:
+    """The keys with members of different components, and the largest of these components for each."""
+    sizes = filed.groupBy("component").agg(F.countDistinct("node").alias("n"))
+    largest = F.max_by("component", F.struct("n", "component")).alias("home")
+    homes = filed.join(sizes, "component").groupBy("key").agg(largest, F.min("component").alias("a"), F.max("component").alias("b"))
+    return homes.where("a <> b").select("key", "home")
+
+
+def _pairs_apart(filed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that share a key and have signatures near enough.
+
+    ``filed`` has (key, node, component, rank), with the key's rank within the set
+    if keys are items of it, and else 1.  Under each key, only the members
+    outside one component look for partners, so a large component costs its size once.
+    """
+    members = checkpointed(filed.join(_homes(filed), "key").join(sets.select("node", "n_shingles"), "node"))
+    apart = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.home")) | (F.col("x.node") > F.col("y.node")))
+    seekers = members.where("component <> home").alias("x")
+    pairs = seekers.join(members.alias("y"), (F.col("x.key") == F.col("y.key")) & _may_match("x", "y") & apart)
+    pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    x, y = sets.withColumnRenamed("node", "a").alias("x"), sets.withColumnRenamed("node", "b").alias("y")
+    return pairs.join(x, "a").join(y, "b").where(_distance("x", "y") <= MAX_DISTANCE).select("a", "b")
+
+
+def _rarest_shingles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """File sets under their rarest shingles, enough of them that any two similar sets share one.
+
+    Of two sets with a similarity of 0.75, each has at most a quarter of its
+    shingles outside the other.  So a quarter and one more, taken in any order
+    common to all sets, must overlap.  Taking rare ones first keeps sets apart
+    that have no more in common than a widespread passage.
+    """
+
+    @F.pandas_udf("array<long>")
+    def items(batch: pd.Series) -> pd.Series:
+        return pd.Series([shingles(t, SHINGLE_WORDS).view(np.int64) for t in batch])
+
+    found = texts.join(members, "node").select("node", "component", F.explode(items(F.col("text").cast("binary"))).alias("key"))
+    found = stored(found, "shingles")
+    known = found.join(found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key", "left")
+    own = Window.partitionBy("node")
+    ranked = known.withColumn("rank", F.row_number().over(own.orderBy(F.coalesce("n", F.lit(1)), "key"))).withColumn("size", F.count("*").over(own))
+    return ranked.where((F.col("rank") * 100 <= F.col("size") * (100 - MIN_SIMILARITY) + 100) & F.col("n").isNotNull()).select("key", "node", "component", "rank")
+
+
 def _component_table(links: DataFrame) -> DataFrame:
     return checkpointed(connected_components(links))
 
@@ -153,9 +209,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     equal ids share a verdict if their texts do; rows without an id are kept
     only if no row of their group has one.  Other columns are ignored.
     """
-    spark = docs.sparkSession
     rows = checkpointed(shingle_sets(docs, id_col, text_col))
     chunks = [F.first(c).alias(c) for c in _CHUNK_NAMES]
+    one = F.lit(1).alias("rank")
     sets = checkpointed(
         rows.where("node is not null")
         .groupBy("node")
@@ -163,15 +219,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     filed = sets.select("node", _keys().alias("key"))
     shared = filed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    met = _written(spark, filed.join(shared, "key"), "shared-keys")
+    met = stored(filed.join(shared, "key"), "shared-keys")
 
     first = (
         met.where("node <> hub")
         .select("node", "hub")
         .distinct()
-        .join(sets.alias("x"), "node")
-        .join(sets.withColumnRenamed("node", "hub").alias("y"), "hub")
-        .where(_similar_sizes("x", "y") & (_distance("x", "y") <= MAX_DISTANCE))
+        .join(sets.select("*", one).alias("x"), "node")
+        .join(sets.select("*", one).withColumnRenamed("node", "hub").alias("y"), "hub")
+        .where(_may_match("x", "y") & (_distance("x", "y") <= MAX_DISTANCE))
         .groupBy("node")
         .agg(F.min_by("hub", F.struct(_distance("x", "y"), "hub")).alias("hub"))
         .select(F.col("node").alias("a"), F.col("hub").alias("b"))
@@ -179,21 +235,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sources = met.select("node").distinct().join(sets, "node").select("node", "source.*")
     here = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     matching = here["id"].eqNullSafe(sources["id"]) & (here["text_hash"] == sources["text_hash"])
-    texts = _written(spark, here.join(sources, matching).select("node", "text"), "shared-texts")
+    texts = stored(here.join(sources, matching).select("node", "text"), "shared-texts")
     links = checkpointed(confirmed_links(first, texts))
 
     labels = _component_table(links)
-    placed = met.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    homes = placed.groupBy("key").agg(F.min("component").alias("home"), F.max("component").alias("other")).where("home <> other")
-    open_keys = placed.join(homes.drop("other"), "key").join(sets.drop("source"), "node")
-    apart = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.home")) | (F.col("x.node") > F.col("y.node")))
-    rest = (
-        open_keys.where("component <> home")
-        .alias("x")
-        .join(open_keys.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & _similar_sizes("x", "y") & (_distance("x", "y") <= MAX_DISTANCE))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .distinct()
-    )
+    placed = checkpointed(met.drop("hub").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    open_keys = placed.groupBy("key").agg(F.count("*").alias("n")).join(_homes(placed), "key")
+    few = placed.join(open_keys.where(F.col("n") <= CROWD).select("key"), "key").withColumn("rank", F.lit(1))
+    many = placed.join(open_keys.where(F.col("n") > CROWD).select("key"), "key").select("node", "component").distinct()
+    rest = _pairs_apart(few, sets).unionByName(_pairs_apart(_rarest_shingles(many, texts), sets)).distinct()
     more = checkpointed(confirmed_links(checkpointed(rest), texts))
     labels = _component_table(links.unionByName(more))
 
@@ -208,13 +258,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
-def _written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, compressed and of known size."""
-    path = fresh_path(spark, name)
-    table.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, with the one to keep of each."""
     return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -21,6 +21,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def lower_ascii(data: bytes) -> bytes:
+    """The bytes with A-Z in lower case and everything else as it is."""
+    return data.translate(_LOWER)
+
+
 def word_hashes(data: bytes) -> np.ndarray:
     """One 64-bit hash per word, in text order."""
     return np.fromiter(map(xxh3_64_intdigest, data.split()), dtype=np.uint64)
@@ -49,5 +54,5 @@ def shingles(text: bytes | None, width: int = 5) -> np.ndarray:
     A text with fewer words than ``width`` gives its whole word sequence as one
     shingle; a text without words, or null, gives none.
     """
-    hashes = word_hashes((text or b"").translate(_LOWER))
+    hashes = word_hashes(lower_ascii(text or b""))
     return distinct(window_hashes(hashes, min(width, len(hashes)))) if len(hashes) else hashes
