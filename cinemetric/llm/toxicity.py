@@ -138,22 +138,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
 
     ``docs`` needs (doc_id, text) and ``labels`` (doc_id, toxic); rows without a
     label of 0 or 1 are left out.  Three quarters of the sample train the trees
-    and the rest calibrate them.
+    and the rest calibrate them; a sample too small to have both labels in both
+    parts does both at once.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out("doc_id")).select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
     chosen = bounded_sample(known, "toxic", "doc_id", sample_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = checkpointed(sample.withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "text"), F.lit(2)).cast("int")))
-    shares = {r["toxic"]: r["rows"] for r in sample.groupBy("toxic").agg(F.sum("weight").alias("rows")).collect()}
-    if len(shares) < 2:
-        return ToxicityModel({}, None, None, float(bool(shares.get(1))))
+    role = F.pmod(F.xxhash64(F.lit("role"), "text"), F.lit(4)) == 0
+    part = F.pmod(F.xxhash64(F.lit("part"), "text"), F.lit(2)).cast("int")
+    sample = checkpointed(sample.withColumn("part", part).withColumn("calibrates", role))
+    kinds = {(r["toxic"], r["calibrates"]) for r in sample.select("toxic", "calibrates").distinct().collect()}
+    if len({toxic for toxic, _ in kinds}) < 2:
+        return ToxicityModel({}, None, None, float(any(toxic for toxic, _ in kinds)))
+    split = len(kinds) == 4
 
     lexicons = _lexicons(sample)
     features = array_to_vector(_measure(lexicons)("text", F.col("part"))).alias("features")
-    role = F.pmod(F.xxhash64(F.lit("role"), "text"), F.lit(4)) == 0
-    rows = checkpointed(sample.select(features, F.col("toxic").cast("double").alias("label"), "weight", role.alias("calibrates")).coalesce(4))
-    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=1, weightCol="weight").fit(rows.where("not calibrates"))
-    raw = _raw(trees, rows.where("calibrates")).select("raw", "label", "weight")
+    rows = checkpointed(sample.select(features, F.col("toxic").cast("double").alias("label"), "weight", "calibrates").coalesce(4))
+    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=1, weightCol="weight").fit(rows.where("not calibrates") if split else rows)
+    raw = _raw(trees, rows.where("calibrates") if split else rows).select("raw", "label", "weight")
     pooled = raw.groupBy("raw").agg((F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("label"), F.sum("weight").alias("weight"))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight", predictionCol="score").fit(pooled)
     return ToxicityModel(lexicons[2], trees, calibration)
