@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 from cinemetric.functions.text import col
 
 # A whole number with an optional sign, as an integer parser accepts it.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number: digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The same with white space allowed around the number.
-PADDED_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
-FOUR_DIGITS_PATTERN = r"^[0-9]{4}$"
-DIGITS_PATTERN = r"^[0-9]+$"
+PADDED_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
+FOUR_DIGITS_PATTERN = r"^[0-9]{4}\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 FLAG_VALUES = ("0", "1")
 # A delimited list with an empty token (leading, trailing or doubled comma) or any white space.
-BAD_LIST_PATTERN = r"(^,)|(,$)|(,,)|\s"
+BAD_LIST_PATTERN = r"(^,)|(,\z)|(,,)|\s"
 # A list whose every token is a person key: "nm" followed by digits.
-PERSON_LIST_PATTERN = r"^nm[0-9]+(,nm[0-9]+)*$"
+PERSON_LIST_PATTERN = r"^nm[0-9]+(,nm[0-9]+)*\z"
 
 # Title types the catalogue publishes.
 TITLE_TYPES = (

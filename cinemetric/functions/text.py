@@ -43,7 +43,7 @@ def split_tokens(c: Column | str, sep: str) -> Column:
         raise ValueError("separator must be a single character")
     c = col(c)
     quoted = re.escape(sep)
-    trimmed = F.regexp_replace(c, f"{quoted}+$", "")
+    trimmed = F.regexp_replace(c, rf"{quoted}+\z", "")
     return (
         F.when(c.isNull(), F.lit(None).cast("array<string>"))
         .when(c == F.lit(""), F.array(F.lit("")))
