@@ -23,31 +23,9 @@ from pyspark.sql import functions as F
 
 # Word-vector values (tokens x size) the broadcast plan may ship to every task.
 DEFAULT_BROADCAST_LIMIT = 20_000_000
-# Distinct tokens a fit may gather on the driver (MLlib builds the vocabulary there).
-DEFAULT_MAX_VOCABULARY = 10_000_000
 EMBEDDING_SEED = 42
-# Token lists per training partition when the partition count is not given.
-LISTS_PER_PARTITION = 200_000
-
-
-def check_vocabulary(df: DataFrame, input_col: str, min_count: int, max_vocabulary: int | None) -> None:
-    """Refuse a fit whose vocabulary would not fit the driver, before any of it is gathered.
-
-    The distinct tokens are estimated in one pass with a mergeable sketch; with
-    ``min_count`` above 1 fewer tokens survive, so the estimate is an upper bound.
-    """
-    if max_vocabulary is None:
-        return
-    estimate = (
-        df.select(F.explode(input_col).alias("__t"))
-        .agg(F.approx_count_distinct("__t", rsd=0.02))
-        .first()[0]
-    )
-    if estimate > max_vocabulary:
-        raise ValueError(
-            f"about {estimate} distinct tokens in {input_col}, above the {max_vocabulary} the driver "
-            f"may hold; raise min_count (now {min_count}) or max_vocabulary"
-        )
+# One task trains by default, whatever the size of the input: only then do fits repeat exactly.
+TRAINING_PARTITIONS = 1
 
 
 def fit_embedding(
@@ -56,23 +34,17 @@ def fit_embedding(
     size: int,
     seed: int = EMBEDDING_SEED,
     min_count: int = 0,
-    num_partitions: int | None = None,
+    num_partitions: int = TRAINING_PARTITIONS,
     max_iter: int = 1,
     window: int = 5,
-    max_vocabulary: int | None = DEFAULT_MAX_VOCABULARY,
 ) -> Word2VecModel:
     """Fit a skip-gram model on a token-list column; every token is kept when ``min_count`` is 0.
 
-    Training runs on ``num_partitions`` partitions; by default one per
-    ``LISTS_PER_PARTITION`` lists, at most one per core.  A single partition
-    fits exactly the same vectors on every run; several partitions train in
-    parallel and average their updates, so vectors then vary slightly between
-    runs.  The vocabulary size is checked first (see :func:`check_vocabulary`).
+    The fit is the same at every size: ``num_partitions`` tasks train on a
+    share of the lists each.  More than one shortens the fit of a very large
+    catalogue, but its vectors then vary from run to run.  The vocabulary and its vectors pass through the
+    driver, which needs about 100 bytes and 8 * ``size`` bytes per distinct token.
     """
-    check_vocabulary(df, input_col, min_count, max_vocabulary)
-    if num_partitions is None:
-        cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
-        num_partitions = max(1, min(cores, -(-df.count() // LISTS_PER_PARTITION)))
     w2v = Word2Vec(
         inputCol=input_col,
         outputCol=f"{input_col}__vec",

@@ -12,7 +12,8 @@ import itertools
 from dataclasses import dataclass
 from collections.abc import Callable
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -21,6 +22,8 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 MODEL_SEED = 42
 # Tree learners: keep node ids on the executors between levels and give each
@@ -28,6 +31,21 @@ MODEL_SEED = 42
 TREE_SPEED = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10}
 
 
+# Column with the number of rows behind a pooled point.
+POINT_WEIGHT = "n_rows"
+
+
+def pooled_points(rows: DataFrame, value: Column, features: str, label: str) -> DataFrame:
+    """One point per distinct ``value``: the value, the mean label and the number of rows as weight.
+
+    A least-squares fit on these points equals the fit on all rows, as long as
+    the model sees nothing but ``value``.
+    """
+    return rows.groupBy(value.alias(features)).agg(
+        F.avg(label).alias(label), F.count(F.lit(1)).cast("double").alias(POINT_WEIGHT)
+    )
+
+
 def grid(**axes) -> list[dict]:
     """The Cartesian product of parameter values, in the order the axes are given."""
     names = list(axes)
@@ -40,11 +58,18 @@ class Candidate:
     make: Callable[[str, str], Estimator]
     settings: list[dict]
     cost: int = 1  # relative fitting cost, used to start expensive fits first
+    may_fail: bool = False  # whether some settings have no solution for some data
+    pool: Callable[[DataFrame, str, str], DataFrame] | None = None  # shrinks the rows without changing the fit
 
     def estimator(self, features: str, label: str, setting: dict) -> Estimator:
         est = self.make(features, label)
         return est.copy({est.getParam(k): v for k, v in setting.items()})
 
+    def fit(self, rows: DataFrame, features: str, label: str, setting: dict) -> Model:
+        """Fit one setting on ``rows``."""
+        points = self.pool(rows, features, label) if self.pool else rows
+        return self.estimator(features, label, setting).fit(points)
+
 
 def describe(setting: dict) -> str:
     return ", ".join(f"{k}={v}" for k, v in setting.items())
@@ -64,6 +89,7 @@ def generalized_linear_regression() -> Candidate:
         lambda f, y: GeneralizedLinearRegression(featuresCol=f, labelCol=y),
         grid(family=["gaussian", "poisson", "gamma"], link=["identity", "log"], regParam=[0.1, 2.0]),
         cost=2,
+        may_fail=True,
     )
 
 
@@ -88,8 +114,9 @@ def random_forest() -> Candidate:
 def isotonic_regression(feature_index: int = 0) -> Candidate:
     return Candidate(
         "isotonic_regression",
-        lambda f, y: IsotonicRegression(featuresCol=f, labelCol=y, featureIndex=feature_index),
+        lambda f, y: IsotonicRegression(featuresCol=f, labelCol=y, weightCol=POINT_WEIGHT, featureIndex=feature_index),
         grid(isotonic=[True, False]),
+        pool=lambda rows, f, y: pooled_points(rows, vector_to_array(f)[feature_index], f, y),
     )
 
 

@@ -4,8 +4,9 @@ Folds come from a hash of each row's key (see ``sampling``), so they do not
 depend on partitioning and a rerun picks the same folds.  Every (setting,
 fold) fit is an independent Spark job; a small thread pool keeps several in
 flight so the cluster stays busy while the driver prepares the next one.
-A setting whose fit fails or predicts non-finite values gets no score and is
-never chosen, instead of failing the whole search.
+A generalised linear setting that has no solution for the data, or predicts
+non-finite values, gets no score and is never chosen.  Any other error, a lost
+job included, fails the search: a missing score would choose a worse setting.
 """
 
 from __future__ import annotations
@@ -15,13 +16,20 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import IllegalArgumentException, PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.operators.regression import Candidate
 
 DEFAULT_PARALLELISM = 4
+# What the solvers raise, on the driver or in a task, when data and setting don't fit together.
+SOLVER_ERRORS = frozenset({
+    "java.lang.ArithmeticException",
+    "java.lang.AssertionError",
+    "java.lang.IllegalArgumentException",
+    "org.apache.spark.mllib.linalg.SingularMatrixException",
+})
 
 
 def rmse(predictions: DataFrame, label: str, prediction: str = "prediction") -> float | None:
@@ -37,14 +45,29 @@ def rmse(predictions: DataFrame, label: str, prediction: str = "prediction") ->
     return float(row.rmse)
 
 
+def is_solver_error(error: Exception) -> bool:
+    """Whether a fit failed because its setting has no solution, not because a job was lost."""
+    if isinstance(error, IllegalArgumentException):
+        return True
+    cause = getattr(error, "java_exception", None)
+    while cause is not None:
+        if cause.getClass().getName() in SOLVER_ERRORS:
+            return True
+        cause = cause.getCause()
+    return False
+
+
 def _fit_and_score(candidate: Candidate, setting: dict, fit_rows: DataFrame, eval_rows: DataFrame,
                    features: str, label: str) -> float | None:
     try:
-        model = candidate.estimator(features, label, setting).fit(fit_rows)
-        return rmse(model.transform(eval_rows), label)
-    except (Py4JJavaError, PySparkException, ArithmeticError):
-        # A setting the solver cannot fit (for example a log link that overflows) gets no score.
-        return None
+        score = rmse(candidate.fit(fit_rows, features, label, setting).transform(eval_rows), label)
+    except (Py4JJavaError, PySparkException) as error:
+        if candidate.may_fail and is_solver_error(error):
+            return None
+        raise
+    if score is None and not candidate.may_fail:
+        raise ValueError(f"{candidate.name} with {setting} has no rows to score or predicts non-finite values")
+    return score
 
 
 @dataclass(frozen=True)
@@ -115,7 +138,7 @@ def validation_split(fit_rows: DataFrame, eval_rows: DataFrame, candidates: list
 
 def refit(result: SearchResult, rows: DataFrame, features: str = "features", label: str = "label"):
     """Fit the chosen setting on all training rows."""
-    return result.candidate.estimator(features, label, result.best_setting).fit(rows)
+    return result.candidate.fit(rows, features, label, result.best_setting)
 
 
 def refit_all(results: dict[str, SearchResult], rows: DataFrame, features: str = "features",

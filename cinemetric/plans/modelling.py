@@ -7,15 +7,14 @@ key hash), refitted with its best setting on all training rows and scored on
 the test rows.  The tuned models are kept so that test, hold-out and
 streaming rows can be scored without refitting.
 
-The training and test rows are persisted once for the whole search: the
-grid is 26 settings x 3 folds, and every fit rereads them.  Within one
-session the comparison of a data folder is reused by the reports built on it
-(test scores, hold-out scores, baselines, exports), so the search runs once.
+The split rows are prepared once by :func:`film_rows` and cached while models
+are fitted on them: the grid is 26 settings x 3 folds, and every fit rereads
+them.  Callers hold these rows and the :class:`Comparison` made from them, so
+several reports can share one search, and release the cache when done.
 """
 
 from __future__ import annotations
 
-import threading
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -29,14 +28,15 @@ from cinemetric.operators.evaluation import grouped_metrics, metric_columns, uni
 from cinemetric.operators.profiling import exact_median
 from cinemetric.operators.features import ASSEMBLER_ORDER, TABLE_ORDER, feature_array, feature_vector
 from cinemetric.operators.sampling import VALIDATION_SALT, fold_of, uniform_from_key
+from cinemetric.operators.regression import Candidate
 from cinemetric.operators.tuning import SearchResult, cross_validate, refit, refit_all, validation_split
 from cinemetric.plans.baselines import CONSTANTS, RANDOM_RANGE, RANDOM_SEED
 from cinemetric.plans.preparation import FeatureModels, prepare
 from cinemetric.plans.extraction import extract
 from cinemetric.plans.splits import SPLIT_KEY, SPLIT_SEED, TRAIN_FRACTION, with_split
-from cinemetric.session import checkpointed, fresh_path
+from cinemetric.session import fresh_path
 from cinemetric.sources.catalog import load_catalog
-from cinemetric.sources.files import export_csv, read_exported_csv
+from cinemetric.sources.files import export_csv, read_exported_csv, staged
 
 LABEL = "ratings"
 FOLDS = 3
@@ -49,12 +49,14 @@ FEATURES_SUBDIR = "features"
 
 
 @dataclass
-class Comparison:
-    """Split rows, search results and tuned models of one comparison."""
+class FilmRows:
+    """Split films with their features, cached until released; a ``with`` block releases them.
+
+    Tables built from the rows stay valid afterwards: they then read the
+    stored copy in the shared folder.
+    """
 
     rows: DataFrame
-    searches: dict[str, SearchResult]
-    models: dict[str, Model]
     train_rows: int
     test_rows: int
     feature_models: FeatureModels | None = None
@@ -74,6 +76,24 @@ class Comparison:
     def holdout(self) -> DataFrame:
         return self.part("holdout")
 
+    def release(self) -> None:
+        self.rows.unpersist()
+
+    def __enter__(self) -> FilmRows:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+
+@dataclass
+class Comparison:
+    """Search results and tuned models of one comparison, with the rows that they were made from."""
+
+    films: FilmRows
+    searches: dict[str, SearchResult]
+    models: dict[str, Model]
+
     def predictions(self, rows: DataFrame) -> DataFrame:
         """(id, model, ratings, prediction) of every tuned model on ``rows``."""
         out = None
@@ -92,16 +112,15 @@ class Comparison:
         """
         for name, model in self.models.items():
             model.write().save(f"{model_dir}/{name}")
-        if self.feature_models is not None:
-            self.feature_models.save(f"{model_dir}/{FEATURES_SUBDIR}")
+        if self.films.feature_models is not None:
+            self.films.feature_models.save(f"{model_dir}/{FEATURES_SUBDIR}")
 
 
 def modelling_rows(prepared: DataFrame, holdout: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """Prepared films with split, fold, formula-order ``features`` and assembler-order ``cluster_features``."""
     split = with_split(prepared, holdout, TRAIN_FRACTION, seed)
     return split.select(
-        "id",
-        LABEL,
+        *SPLIT_KEY,
         "split",
         fold_of(list(SPLIT_KEY), FOLDS, seed).alias("fold"),
         feature_vector(TABLE_ORDER).alias("features"),
@@ -120,44 +139,33 @@ def training_partitions(spark: SparkSession, rows: int) -> int:
     return max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
 
 
-_LOCK = threading.Lock()
-_COMPARISONS: dict[tuple, Comparison] = {}
-
-
-def compare(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED, parallelism: int = 8) -> Comparison:
-    """Run (or reuse, within this session) the comparison of the films in ``data_dir``."""
-    key = (spark.sparkContext.applicationId, data_dir, seed)
-    with _LOCK:
-        if key in _COMPARISONS:
-            return _COMPARISONS[key]
-        catalog = load_catalog(spark, data_dir)
-        prep = prepare(extract(catalog))
-        staged = modelling_rows(prep.prepared, catalog.holdout, seed).persist(StorageLevel.MEMORY_AND_DISK)
-        counts = {r.split: r["count"] for r in staged.groupBy("split").count().collect()}
-        prep.release()
-        # Every fit rereads these rows: keep them in partitions sized by rows, spread
-        # round-robin so many copies of one film cannot crowd one partition.  They are
-        # written as a reliable checkpoint in the shared folder, so a lost executor
-        # rereads them instead of recomputing the extraction and embeddings, then cached.
-        spread = staged.repartition(training_partitions(spark, sum(counts.values())))
-        rows = checkpointed(spread).persist(StorageLevel.MEMORY_AND_DISK)
-        rows.count()
-        staged.unpersist()
-        train = rows.where(F.col("split") == "train")
-        candidates = regression.compared_candidates(ISOTONIC_FEATURE)
-        searches = cross_validate(train, candidates, "fold", FOLDS, "features", LABEL, parallelism)
-        models = refit_all(searches, train, "features", LABEL, parallelism)
-        result = Comparison(rows, searches, models, counts.get("train", 0), counts.get("test", 0), prep.models)
-        _COMPARISONS[key] = result
-        return result
+def film_rows(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> FilmRows:
+    """Prepare and split the films in ``data_dir``; fits no rating model."""
+    catalog = load_catalog(spark, data_dir)
+    prep = prepare(extract(catalog))
+    stored = staged(modelling_rows(prep.prepared, catalog.holdout, seed), "modelling-rows")
+    counts = {r.split: r["count"] for r in stored.groupBy("split").count().collect()}
+    # Partitions are sized by rows and filled round-robin, so copies of one film cannot crowd one of them.
+    rows = stored.repartition(training_partitions(spark, sum(counts.values()))).persist(StorageLevel.MEMORY_AND_DISK)
+    return FilmRows(rows, counts.get("train", 0), counts.get("test", 0), prep.models)
 
 
-def compare_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def search(films: FilmRows, candidates: list[Candidate], parallelism: int = 8) -> dict[str, SearchResult]:
+    """Cross-validate the settings of the given models on the training films."""
+    return cross_validate(films.train, candidates, "fold", FOLDS, "features", LABEL, parallelism)
+
+
+def compare(films: FilmRows, parallelism: int = 8) -> Comparison:
+    """Tune the five models and refit each with its best setting."""
+    searches = search(films, regression.compared_candidates(ISOTONIC_FEATURE), parallelism)
+    return Comparison(films, searches, refit_all(searches, films.train, "features", LABEL, parallelism))
+
+
+def comparison_summary(comp: Comparison) -> DataFrame:
     """Per model: chosen setting, its mean CV RMSE and the test RMSE, MSE, MAE and R2."""
-    comp = compare(spark, data_dir)
-    comp.save(model_dir or fresh_path(spark, "tuned-models"))
-    metrics = grouped_metrics(comp.predictions(comp.test), "model", LABEL, "prediction")
-    chosen = spark.createDataFrame(
+    films = comp.films
+    metrics = grouped_metrics(comp.predictions(films.test), "model", LABEL, "prediction")
+    chosen = films.rows.sparkSession.createDataFrame(
         [
             (name, regression.describe(comp.searches[name].best_setting),
              float(comp.searches[name].scores[comp.searches[name].best_index]))
@@ -169,11 +177,19 @@ def compare_models(spark: SparkSession, data_dir: str, model_dir: str | None = N
         "model", "best_setting", "cv_rmse",
         F.col("rmse").alias("test_rmse"), F.col("mse").alias("test_mse"),
         F.col("mae").alias("test_mae"), F.col("r2").alias("test_r2"),
-        F.lit(comp.train_rows).cast("bigint").alias("train_rows"),
-        F.lit(comp.test_rows).cast("bigint").alias("test_rows"),
+        F.lit(films.train_rows).cast("bigint").alias("train_rows"),
+        F.lit(films.test_rows).cast("bigint").alias("test_rows"),
     )
 
 
+def compare_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Tune and compare the five models, and keep them in ``model_dir``; see :func:`comparison_summary`."""
+    with film_rows(spark, data_dir) as films:
+        comp = compare(films)
+        comp.save(model_dir or fresh_path(spark, "tuned-models"))
+        return comparison_summary(comp)
+
+
 _TYPES = {"double": T.DoubleType(), "int": T.IntegerType(), "string": T.StringType(), "boolean": T.BooleanType()}
 
 
@@ -192,15 +208,20 @@ def _settings_table(spark: SparkSession, result: SearchResult, columns: list[tup
     return spark.createDataFrame(data, schema)
 
 
+def _search_one(spark: SparkSession, data_dir: str, candidate: Candidate) -> SearchResult:
+    with film_rows(spark, data_dir) as films:
+        return search(films, [candidate])[candidate.name]
+
+
 def tune_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CV RMSE of the six elastic-net settings; the lowest is chosen."""
-    result = compare(spark, data_dir).searches["linear_regression"]
+    result = _search_one(spark, data_dir, regression.linear_regression())
     return _settings_table(spark, result, [("elasticNetParam", "elastic_net", "double"), ("regParam", "reg", "double")])
 
 
 def tune_glm_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CV RMSE of twelve generalised linear models; failed fits score null."""
-    result = compare(spark, data_dir).searches["generalized_linear_regression"]
+    result = _search_one(spark, data_dir, regression.generalized_linear_regression())
     return _settings_table(
         spark, result, [("family", "family", "string"), ("link", "link", "string"), ("regParam", "reg", "double")]
     )
@@ -208,43 +229,40 @@ def tune_glm_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CV RMSE of a regression tree at depths 10 and 25."""
-    result = compare(spark, data_dir).searches["decision_tree"]
+    result = _search_one(spark, data_dir, regression.decision_tree())
     return _settings_table(spark, result, [("maxDepth", "max_depth", "int")])
 
 
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CV RMSE of random forests over depth and number of trees."""
-    result = compare(spark, data_dir).searches["random_forest"]
+    result = _search_one(spark, data_dir, regression.random_forest())
     return _settings_table(spark, result, [("maxDepth", "max_depth", "int"), ("numTrees", "num_trees", "int")])
 
 
 def tune_isotonic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CV RMSE of the increasing and decreasing monotone fits on title word count."""
-    result = compare(spark, data_dir).searches["isotonic_regression"]
+    result = _search_one(spark, data_dir, regression.isotonic_regression(ISOTONIC_FEATURE))
     return _settings_table(spark, result, [("isotonic", "increasing", "boolean")])
 
 
 def tune_gbt_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CV RMSE of boosted trees at depths 10 and 25, and the chosen depth's test RMSE."""
-    comp = compare(spark, data_dir)
-    result = cross_validate(comp.train, [regression.gbt_regression()], "fold", FOLDS, "features", LABEL)[
-        "gbt_regression"
-    ]
-    model = refit(result, comp.train, "features", LABEL)
-    test_rmse = model.transform(comp.test).agg(
-        F.sqrt(F.avg((F.col(LABEL) - F.col("prediction")) ** 2))
-    ).first()[0]
+    with film_rows(spark, data_dir) as films:
+        result = search(films, [regression.gbt_regression()])["gbt_regression"]
+        model = refit(result, films.train, "features", LABEL)
+        test_rmse = model.transform(films.test).agg(
+            F.sqrt(F.avg((F.col(LABEL) - F.col("prediction")) ** 2))
+        ).first()[0]
     table = _settings_table(spark, result, [("maxDepth", "max_depth", "int")])
     return table.withColumn("test_rmse", F.when(F.col("chosen"), F.lit(test_rmse)).cast("double"))
 
 
 def train_validation_split_search(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """All 26 settings scored on one 75/25 fitting / validation split of the training rows."""
-    comp = compare(spark, data_dir)
     u = uniform_from_key(list(SPLIT_KEY), VALIDATION_SALT, seed)
-    fit_rows, eval_rows = comp.train.where(u < VALIDATION_FRACTION), comp.train.where(u >= VALIDATION_FRACTION)
-    results = validation_split(fit_rows, eval_rows, regression.compared_candidates(ISOTONIC_FEATURE),
-                               "features", LABEL)
+    with film_rows(spark, data_dir) as films:
+        results = validation_split(films.train.where(u < VALIDATION_FRACTION), films.train.where(u >= VALIDATION_FRACTION),
+                                   regression.compared_candidates(ISOTONIC_FEATURE), "features", LABEL)
     data = []
     for name in MODEL_NAMES:
         r = results[name]
@@ -256,24 +274,30 @@ def train_validation_split_search(spark: SparkSession, data_dir: str, seed: int
 
 def score_test_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test film's rating next to each tuned model's prediction."""
-    comp = compare(spark, data_dir)
-    return comp.predictions(comp.test)
+    with film_rows(spark, data_dir) as films:
+        return compare(films).predictions(films.test)
 
 
 def score_holdout_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hold-out film's rating next to each tuned model's prediction."""
-    comp = compare(spark, data_dir)
-    return comp.predictions(comp.holdout)
+    with film_rows(spark, data_dir) as films:
+        return compare(films).predictions(films.holdout)
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test errors of the five tuned models next to constant, median and random predictors."""
-    comp = compare(spark, data_dir)
-    models = grouped_metrics(comp.predictions(comp.test), "model", LABEL, "prediction").select(
+    with film_rows(spark, data_dir) as films:
+        return baseline_errors(compare(films))
+
+
+def baseline_errors(comp: Comparison) -> DataFrame:
+    """Test errors of tuned models next to those of constant, median and random predictors."""
+    films = comp.films
+    models = grouped_metrics(comp.predictions(films.test), "model", LABEL, "prediction").select(
         F.col("model").alias("predictor"), F.lit("model").alias("kind"), "mse", "rmse", "mae", "r2"
     )
-    median = exact_median(comp.train, LABEL)
-    test = comp.test.select(LABEL)
+    median = exact_median(films.train, LABEL)
+    test = films.test.select(LABEL)
     guesses = {f"constant_{int(c)}": F.lit(float(c)) for c in CONSTANTS}
     guesses["median"] = F.lit(median).cast("double")
     guesses["random"] = uniform_prediction(*RANDOM_RANGE, RANDOM_SEED)
@@ -304,14 +328,18 @@ EXPORT_SCHEMA = T.StructType([T.StructField("ratings", T.DoubleType()), T.Struct
 
 def export_test_predictions_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the best model's test labels and predictions as headed CSV; refuses an existing folder."""
-    comp = compare(spark, data_dir)
-    scored = comp.predictions(comp.test)
+    with film_rows(spark, data_dir) as films:
+        return export_best_predictions(compare(films), path or fresh_path(spark, "test-predictions-csv"))
+
+
+def export_best_predictions(comp: Comparison, path: str) -> DataFrame:
+    """Write the test labels and predictions of the model with the lowest test RMSE to ``path``, and read them back."""
+    scored = comp.predictions(comp.films.test)
     best = (
         grouped_metrics(scored, "model", LABEL, "prediction").orderBy("rmse", "model").select("model").first()[0]
     )
-    path = path or fresh_path(spark, "test-predictions-csv")
     export_csv(scored.where(F.col("model") == best).select(LABEL, "prediction"), path)
-    return read_exported_csv(spark, path, EXPORT_SCHEMA)
+    return read_exported_csv(scored.sparkSession, path, EXPORT_SCHEMA)
 
 
 def holdout_prediction_spread(spark: SparkSession, data_dir: str) -> DataFrame:

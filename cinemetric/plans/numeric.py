@@ -11,6 +11,7 @@ from cinemetric.functions.checks import PADDED_DECIMAL_PATTERN
 from cinemetric.operators.features import apply_min_max, fit_min_max, numeric_value, scalar_vector
 from cinemetric.plans.extraction import extracted_films
 from cinemetric.plans.reports import WITH_FILMS
+from cinemetric.sources.files import staged
 
 CORRELATION_VARIABLES = (
     "isAdult", "nb_words_title", "nb_genres", "nb_directors", "nb_writers", "year", "duration", "ratings",
@@ -29,7 +30,7 @@ def numeric_films(films: DataFrame) -> DataFrame:
 
 def scale_year_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year and duration of each film, and each rescaled linearly to [-1, 1]."""
-    rows = numeric_films(extracted_films(spark, data_dir)).select("id", "year", "duration")
+    rows = staged(numeric_films(extracted_films(spark, data_dir)).select("id", "year", "duration"), "film-years")
     model = fit_min_max(rows, ["year", "duration"])
     return apply_min_max(rows, model, ["year", "duration"], ["year_scaled", "duration_scaled"])
 
@@ -61,9 +62,10 @@ FROM nums
 def correlation_matrix(df: DataFrame, variables) -> DataFrame:
     """(a, b, r): Pearson correlation of every ordered pair of ``variables``.
 
-    One pass: the variables are packed into a vector and Spark's correlation
-    statistic aggregates them into a small matrix (variables x variables),
-    the only thing that reaches the driver.  r is NaN when either variable has
+    The variables are packed into a vector and Spark's correlation statistic
+    aggregates them into a small matrix (variables x variables), the only
+    thing that reaches the driver.  It reads ``df`` several times, so ``df``
+    should be cheap to read.  r is NaN when either variable has
     zero variance, the diagonal included.
     """
     variables = list(variables)
@@ -79,8 +81,8 @@ def correlation_matrix(df: DataFrame, variables) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson matrix of the films' numeric features and rating (64 ordered pairs)."""
-    rows = numeric_films(extracted_films(spark, data_dir))
-    return correlation_matrix(rows, CORRELATION_VARIABLES)
+    rows = numeric_films(extracted_films(spark, data_dir)).select(*CORRELATION_VARIABLES)
+    return correlation_matrix(staged(rows, "film-numbers"), CORRELATION_VARIABLES)
 
 
 def _corr_sql(a: str, b: str) -> str:
@@ -111,7 +113,7 @@ def principal_axes(df: DataFrame, features, k: int = 2) -> list[list[float]]:
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's raw, uncentred numeric features projected on the first two principal axes."""
-    rows = numeric_films(extracted_films(spark, data_dir))
+    rows = staged(numeric_films(extracted_films(spark, data_dir)).select("id", *PCA_FEATURES), "film-numbers")
     axes = principal_axes(rows, PCA_FEATURES, 2)
 
     def dot(axis: list[float]):

@@ -17,19 +17,18 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import MinMaxScalerModel, Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.operators.embedding import embed, fit_embedding, vocabulary_size
-from cinemetric.operators.features import apply_min_max, fit_min_max, numeric_value
+from cinemetric.operators.embedding import TRAINING_PARTITIONS, embed, fit_embedding, vocabulary_size
+from cinemetric.operators.features import ASSEMBLER_ORDER, apply_min_max, feature_array, fit_min_max, numeric_value
 from cinemetric.operators.text_features import remove_stop_words
 from cinemetric.plans.extraction import extract
 from cinemetric.plans.splits import SPLIT_SEED, TRAIN_FRACTION, with_split
 from cinemetric.session import fresh_path
 from cinemetric.sources.catalog import load_catalog
-from cinemetric.sources.files import read_stage, write_table
+from cinemetric.sources.files import read_stage, staged, write_table
 
 # (list column, output column, vector size) of the four embeddings.
 EMBEDDINGS = (
@@ -88,7 +87,7 @@ def _is_numeric() -> F.Column:
     return F.col("year").isNotNull() & F.col("duration_value").isNotNull()
 
 
-def fit_feature_models(rows: DataFrame, seed: int = 42, num_partitions: int | None = None) -> FeatureModels:
+def fit_feature_models(rows: DataFrame, seed: int = 42, num_partitions: int = TRAINING_PARTITIONS) -> FeatureModels:
     """Fit the four embeddings and the scaler on ``rows`` (numeric films)."""
     with_words = remove_stop_words(rows, "title", "title_no_stop")
     embeddings = fit_embeddings(with_words, seed=seed, num_partitions=num_partitions)
@@ -97,7 +96,7 @@ def fit_feature_models(rows: DataFrame, seed: int = 42, num_partitions: int | No
     return FeatureModels(embeddings, scaler, sizes)
 
 
-def fit_embeddings(rows: DataFrame, seed: int = 42, num_partitions: int | None = None) -> dict[str, Word2VecModel]:
+def fit_embeddings(rows: DataFrame, seed: int = 42, num_partitions: int = TRAINING_PARTITIONS) -> dict[str, Word2VecModel]:
     """Fit the four list embeddings; the fits are independent, so they run as concurrent jobs."""
     def fit(spec):
         list_col, vec_col, size = spec
@@ -112,29 +111,24 @@ class Preparation:
     prepared: DataFrame
     quarantine: DataFrame
     models: FeatureModels
-    cached: DataFrame | None = None
-
-    def release(self) -> None:
-        if self.cached is not None:
-            self.cached.unpersist()
 
 
 def prepare(extracted: DataFrame, fit_filter: F.Column | None = None, seed: int = 42,
-            num_partitions: int | None = None, keep: tuple[str, ...] = ()) -> Preparation:
+            num_partitions: int = TRAINING_PARTITIONS, keep: tuple[str, ...] = ()) -> Preparation:
     """Prepare features; models are fitted on the rows matching ``fit_filter`` (all rows if None).
 
-    The numeric rows are persisted while the five models are fitted, so the
-    extraction runs once rather than once per model.
+    The extraction runs once: its rows are written to the shared folder, and
+    the five fits, the features and the quarantine all read them from there.
     """
-    rows = numeric_rows(extracted)
-    good = rows.where(_is_numeric()).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = staged(numeric_rows(extracted), "numeric-films")
+    good = rows.where(_is_numeric())
     fit_rows = good if fit_filter is None else good.where(fit_filter)
     models = fit_feature_models(fit_rows, seed=seed, num_partitions=num_partitions)
     prepared = models.transform(good).select(*keep, *PREPARED_COLUMNS)
     quarantine = rows.where(~_is_numeric()).withColumn("reason", F.lit(QUARANTINE_REASON)).drop(
         "year", "duration_value"
     )
-    return Preparation(prepared, quarantine, models, good)
+    return Preparation(prepared, quarantine, models)
 
 
 def _write_preparation(spark: SparkSession, prep: Preparation, output_path: str | None,
@@ -142,12 +136,9 @@ def _write_preparation(spark: SparkSession, prep: Preparation, output_path: str
     output_path = output_path or fresh_path(spark, "prepared")
     quarantine_path = quarantine_path or fresh_path(spark, "preparation-quarantine")
     model_dir = model_dir or fresh_path(spark, "feature-models")
-    try:
-        write_table(prep.prepared, output_path)
-        write_table(prep.quarantine, quarantine_path)
-        prep.models.save(model_dir)
-    finally:
-        prep.release()
+    write_table(prep.prepared, output_path)
+    write_table(prep.quarantine, quarantine_path)
+    prep.models.save(model_dir)
     return read_stage(spark, output_path)
 
 
@@ -173,15 +164,15 @@ def prepare_features_train_only(spark: SparkSession, data_dir: str, output_path:
     films = with_split(extract(catalog), catalog.holdout, TRAIN_FRACTION, split_seed)
     prep = prepare(films, fit_filter=F.col("split") == "train", seed=seed, keep=("split",))
     prepared = prep.prepared.select("id", "split", *PREPARED_COLUMNS[1:])
-    prep = Preparation(prepared, prep.quarantine, prep.models, prep.cached)
+    prep = Preparation(prepared, prep.quarantine, prep.models)
     return _write_preparation(spark, prep, output_path, quarantine_path, model_dir)
 
 
 def embed_token_lists(spark: SparkSession, data_dir: str, model_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Each film's four list embeddings; the fitted vocabularies and vectors are kept in ``model_dir``."""
     extracted = extract(load_catalog(spark, data_dir, with_holdout=False))
-    rows = remove_stop_words(extracted, "title", "title_no_stop").persist(StorageLevel.MEMORY_AND_DISK)
-    # The four fits reuse the persisted rows; they stay cached for the returned plan.
+    lists = [name for name, _, _ in EMBEDDINGS]
+    rows = staged(remove_stop_words(extracted, "title", "title_no_stop").select("id", *lists), "token-lists")
     models = fit_embeddings(rows, seed=seed)
     out = rows
     for list_col, vec_col, _ in EMBEDDINGS:
@@ -194,6 +185,5 @@ def embed_token_lists(spark: SparkSession, data_dir: str, model_dir: str | None
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The 22-value model input of each prepared film, in assembler order, with the rating as label."""
-    from cinemetric.operators.features import ASSEMBLER_ORDER, feature_array
     prepared = prepared_films(spark, data_dir, seed=seed)
     return prepared.select("id", feature_array(ASSEMBLER_ORDER).alias("features"), F.col("ratings").alias("label"))

@@ -6,9 +6,11 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetric.operators.regression import POINT_WEIGHT, pooled_points
 from cinemetric.plans.extraction import extracted_films
 from cinemetric.plans.numeric import NUMERIC_FILMS_SQL, numeric_films
 from cinemetric.plans.reports import WITH_FILMS
+from cinemetric.sources.files import staged
 
 # Elastic-net mixing values and penalties of the linear model grid.
 ELASTIC_NET_VALUES = (0.0, 0.5, 1.0)
@@ -18,15 +20,15 @@ REG_VALUES = (0.1, 2.0)
 def isotonic_rating_by_title_length(spark: SparkSession, data_dir: str, increasing: bool = True) -> DataFrame:
     """Least-squares monotone fit of rating on title word count, one row per observed count.
 
-    Spark's isotonic regression pools equal feature values first, so what
-    reaches the driver is at most one point per distinct word count.
+    The fit reads one weighted point per distinct word count, which gives the
+    same line as all films would and keeps a common count out of a single task.
     """
     films = extracted_films(spark, data_dir).select(
         F.col("nb_words_title").cast("double").alias("x"), F.col("ratings").alias("y")
     )
-    model = IsotonicRegression(featuresCol="x", labelCol="y", isotonic=increasing).fit(films)
-    xs = films.select("x").distinct()
-    return model.transform(xs).select(F.col("x").cast("int").alias("nb_words_title"), "prediction")
+    points = staged(pooled_points(films, F.col("x"), "x", "y"), "points")
+    model = IsotonicRegression(featuresCol="x", labelCol="y", weightCol=POINT_WEIGHT, isotonic=increasing).fit(points)
+    return model.transform(points).select(F.col("x").cast("int").alias("nb_words_title"), "prediction")
 
 
 ISOTONIC_RATING_BY_TITLE_LENGTH_SQL = WITH_FILMS + """

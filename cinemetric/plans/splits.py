@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetric.operators.sampling import assign_split, holdout_flag
@@ -12,8 +12,9 @@ from cinemetric.sources.catalog import load_catalog
 
 TRAIN_FRACTION = 0.7
 SPLIT_SEED = 42
-# The split hashes the film key with its rating, so copies of a row stay on one side.
-SPLIT_KEY = ("id", "ratings")
+# The split hashes a row's film key, its rating and its number among the rows that share both,
+# so every row falls independently and a rerun on other partitions gives the same split.
+SPLIT_KEY = ("id", "ratings", "copy")
 
 
 def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +30,19 @@ SELECT f.id, h.note, f.ratings, f.startYear FROM films f JOIN holdout_titles h O
 """
 
 
+def numbered_copies(films: DataFrame) -> DataFrame:
+    """Add ``copy``: 1, 2, ... among the rows that share a film key and a rating."""
+    same = Window.partitionBy("id", "ratings").orderBy(F.xxhash64(*films.columns))
+    return films.withColumn("copy", F.row_number().over(same))
+
+
 def with_split(films: DataFrame, holdout: DataFrame, train_fraction: float = TRAIN_FRACTION,
                seed: int = SPLIT_SEED) -> DataFrame:
-    """Add ``split``: 'holdout' for listed films, else 'train' with the given probability, else 'test'."""
-    flagged = holdout_flag(films, "id", holdout)
+    """Add ``split``: 'holdout' for listed films, else 'train' with the given probability, else 'test'.
+
+    Also adds ``copy`` (see :func:`numbered_copies`).
+    """
+    flagged = holdout_flag(numbered_copies(films), "id", holdout)
     split = assign_split(flagged, list(SPLIT_KEY), train_fraction, seed)
     return split.withColumn(
         "split", F.when(F.col("__holdout"), F.lit("holdout")).otherwise(F.col("split"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cinemetric.session import fresh_path
+
 NULL_MARKER = "\\N"
 
 
@@ -70,6 +72,17 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh table in the shared folder and read it from there.
+
+    For rows that several jobs read: they are computed once, outlive lost
+    executors, and hold no executor memory that someone would have to free.
+    """
+    path = fresh_path(df.sparkSession, name)
+    write_table(df, path)
+    return read_stage(df.sparkSession, path)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Export rows as comma-separated text with a header; refuses an existing folder."""
     df.write.option("header", "true").mode("errorifexists").csv(path)

@@ -57,16 +57,13 @@ def test_train_only_preparation_has_split(spark, small_dir, scratch):
 
 
 def test_assembled_vector_layout(spark, small_dir):
-    rows = preparation.assemble_feature_vectors(spark, small_dir).limit(20).collect()
-    assert all(len(r.features) == 22 for r in rows)
+    rows = preparation.assemble_feature_vectors(spark, small_dir).collect()
+    assert rows and all(len(r.features) == 22 for r in rows)
 
 
-def test_vocabulary_guard_refuses_oversized_fit(spark):
+def test_every_token_gets_a_vector(spark):
     df = spark.createDataFrame([([f"t{i}", f"u{i}"],) for i in range(200)], "toks array<string>")
-    with pytest.raises(ValueError, match="distinct tokens"):
-        embedding.fit_embedding(df, "toks", 3, max_vocabulary=100)
-    model = embedding.fit_embedding(df, "toks", 3, max_vocabulary=1000, num_partitions=1)
-    assert embedding.vocabulary_size(model) == 400
+    assert embedding.vocabulary_size(embedding.fit_embedding(df, "toks", 3)) == 400
 
 
 def test_small_fits_repeat_exactly(spark, small_dir):

@@ -8,20 +8,28 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cinemetric.operators import clustering as km
+from cinemetric.operators import regression, tuning
 from cinemetric.plans import clusters, modelling
 
 
 @pytest.fixture(scope="module")
 def comparison(spark, small_dir):
-    return modelling.compare(spark, small_dir)
+    with modelling.film_rows(spark, small_dir) as films:
+        yield modelling.compare(films)
 
 
-def test_compare_models_laws(spark, small_dir, comparison, scratch):
-    rows = modelling.compare_models(spark, small_dir, model_dir=f"{scratch}/models").collect()
+@pytest.fixture(scope="module")
+def cosine_run(comparison):
+    return clusters.cluster_films(comparison.films)
+
+
+def test_compare_models_laws(spark, small_dir, comparison):
+    rows = modelling.comparison_summary(comparison).collect()
     assert [r.model for r in rows] and {r.model for r in rows} == set(modelling.MODEL_NAMES)
     assert len({(r.train_rows, r.test_rows) for r in rows}) == 1
     holdout_ids = {r.tconst for r in spark.read.parquet(f"{small_dir}/holdout_titles.parquet").collect()}
-    split_rows = comparison.rows.select("id", "split").collect()
+    split_rows = comparison.films.rows.select("id", "split").collect()
     assert all((r.split == "holdout") == (r.id in holdout_ids) for r in split_rows)
     n_rest = sum(r.split != "holdout" for r in split_rows)
     assert rows[0].train_rows + rows[0].test_rows == n_rest
@@ -31,7 +39,7 @@ def test_compare_models_laws(spark, small_dir, comparison, scratch):
 
 @pytest.mark.parametrize("name", ["tune_linear_regression", "tune_glm_regression", "tune_decision_tree",
                                   "tune_random_forest", "tune_isotonic_regression"])
-def test_exactly_one_lowest_setting_chosen(spark, small_dir, comparison, name):
+def test_exactly_one_lowest_setting_chosen(spark, small_dir, name):
     rows = getattr(modelling, name)(spark, small_dir).collect()
     chosen = [r for r in rows if r.chosen]
     assert len(chosen) == 1
@@ -40,9 +48,9 @@ def test_exactly_one_lowest_setting_chosen(spark, small_dir, comparison, name):
 
 
 def test_test_scores_match_compare(spark, small_dir, comparison):
-    scores = modelling.score_test_titles(spark, small_dir)
-    test_pairs = sorted((r.id, r.ratings) for r in comparison.test.select("id", "ratings").collect())
-    summary = {r.model: r.test_rmse for r in modelling.compare_models(spark, small_dir).collect()}
+    scores = comparison.predictions(comparison.films.test)
+    test_pairs = sorted((r.id, r.ratings) for r in comparison.films.test.select("id", "ratings").collect())
+    summary = {r.model: r.test_rmse for r in modelling.comparison_summary(comparison).collect()}
     for name in modelling.MODEL_NAMES:
         rows = scores.where(F.col("model") == name).collect()
         assert sorted((r.id, r.ratings) for r in rows) == test_pairs
@@ -52,12 +60,12 @@ def test_test_scores_match_compare(spark, small_dir, comparison):
 
 
 def test_holdout_scores_and_baselines(spark, small_dir, comparison):
-    held = modelling.score_holdout_titles(spark, small_dir).collect()
+    held = comparison.predictions(comparison.films.holdout).collect()
     assert {r.model for r in held} == set(modelling.MODEL_NAMES)
-    train_ids = {r.id for r in comparison.train.select("id").collect()}
+    train_ids = {r.id for r in comparison.films.train.select("id").collect()}
     assert not train_ids & {r.id for r in held}
-    base = {r.predictor: r for r in modelling.baseline_comparison(spark, small_dir).collect()}
-    ys = [r.ratings for r in comparison.test.select("ratings").collect()]
+    base = {r.predictor: r for r in modelling.baseline_errors(comparison).collect()}
+    ys = [r.ratings for r in comparison.films.test.select("ratings").collect()]
     mse5 = sum((y - 5) ** 2 for y in ys) / len(ys)
     assert base["constant_5"].mse == pytest.approx(mse5)
     assert base["constant_0"].mae == pytest.approx(sum(abs(y) for y in ys) / len(ys))
@@ -71,11 +79,11 @@ def test_validation_search_and_export(spark, small_dir, comparison, scratch):
         per = [r for r in rows if r.model == name]
         assert sum(r.chosen for r in per) == 1
     path = f"{scratch}/csv"
-    out = modelling.export_test_predictions_csv(spark, small_dir, path)
+    out = modelling.export_best_predictions(comparison, path)
     assert out.columns == ["ratings", "prediction"]
-    assert sorted(r.ratings for r in out.collect()) == sorted(r.ratings for r in comparison.test.collect())
+    assert sorted(r.ratings for r in out.collect()) == sorted(r.ratings for r in comparison.films.test.collect())
     with pytest.raises(Exception):
-        modelling.export_test_predictions_csv(spark, small_dir, path)
+        modelling.export_best_predictions(comparison, path)
 
 
 def test_isotonic_fixture(spark):
@@ -87,29 +95,29 @@ def test_isotonic_fixture(spark):
     assert got == pytest.approx([1.0, 1.75, 2.5, 2.5, 4.0])
 
 
-def test_cosine_clusters_laws(spark, small_dir, comparison):
-    assigned = clusters.cluster_training_films(spark, small_dir).assigned.collect()
-    centers = np.array(clusters.cluster_training_films(spark, small_dir).clustering.centers)
+def test_cosine_clusters_laws(spark, comparison, cosine_run):
+    assigned = cosine_run.assigned.collect()
+    centers = np.array(cosine_run.clustering.centers)
     assert np.allclose(np.linalg.norm(centers, axis=1), 1.0, atol=1e-9)
     for r in assigned:
         x = np.array(r.cluster_features)
         sims = centers @ x / np.linalg.norm(x)
         assert sims[r.cluster] >= sims.max() - 1e-9
-    n_train = comparison.train.count()
-    profile = clusters.cluster_profile(spark, small_dir).collect()
+    n_train = comparison.films.train.count()
+    profile = clusters.profile(cosine_run).collect()
     assert sum(r.n for r in profile) == n_train
     assert all(r.min_rating <= r.mean_rating <= r.max_rating for r in profile)
     assert all(-1.0 <= r.silhouette <= 1.0 for r in profile)
-    hist = clusters.cluster_rating_histograms(spark, small_dir).collect()
+    hist = clusters.rating_histograms(cosine_run).collect()
     for c in {r.cluster for r in hist}:
         rows = [r for r in hist if r.cluster == c]
         assert len(rows) == 9 and sum(r.is_modal for r in rows) == 1
-    table = clusters.cluster_centers(spark, small_dir).collect()
+    table = km.centers_table(cosine_run.clustering, spark).collect()
     assert len(table) == 22 * len(centers)
 
 
-def test_silhouette_matches_numpy(spark, small_dir, comparison):
-    rows = clusters.cluster_training_films(spark, small_dir).assigned.collect()
+def test_silhouette_matches_numpy(cosine_run):
+    rows = cosine_run.assigned.collect()
     x = np.array([r.cluster_features for r in rows])
     c = np.array([r.cluster for r in rows])
     d = ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1)
@@ -122,21 +130,24 @@ def test_silhouette_matches_numpy(spark, small_dir, comparison):
         a = d[i, own].sum() / (own.sum() - 1)
         b = min(d[i, c == k].mean() for k in set(c) if k != c[i])
         scores.append((b - a) / max(a, b))
-    got = clusters.cluster_silhouette(spark, small_dir).first()
-    assert got.silhouette == pytest.approx(float(np.mean(scores)), rel=1e-6)
-    assert got.n_clusters == len(set(c))
+    value, n_clusters = km.silhouette(cosine_run.assigned, "cluster_features")
+    assert value == pytest.approx(float(np.mean(scores)), rel=1e-6)
+    assert n_clusters == len(set(c))
 
 
-def test_euclidean_clusters_nearest_centre(spark, small_dir, comparison):
-    run = clusters.cluster_training_films(spark, small_dir, "euclidean")
+def test_euclidean_centres_are_means_of_their_nearest_films(comparison):
+    run = clusters.cluster_films(comparison.films, "euclidean")
     centers = np.array(run.clustering.centers)
-    for r in run.assigned.collect():
+    rows = run.assigned.collect()
+    for c in {r.cluster for r in rows}:
+        members = np.array([r.cluster_features for r in rows if r.cluster == c])
+        assert np.allclose(members.mean(0), centers[c], rtol=1e-6, atol=1e-6)
+    for r in rows:
         dist = ((centers - np.array(r.cluster_features)) ** 2).sum(1)
         assert dist[r.cluster] <= dist.min() + 1e-9
 
 
 def test_zero_vector_and_single_cluster_fail_clearly(spark):
-    from cinemetric.operators import clustering as km
     df = spark.createDataFrame([([0.0, 0.0],), ([1.0, 0.0],)], "features array<double>")
     with pytest.raises(ValueError, match="all zeros"):
         km.fit_kmeans(df, "features", k=2)
@@ -147,6 +158,68 @@ def test_zero_vector_and_single_cluster_fail_clearly(spark):
 
 def test_assignment_crosstab_and_spread(spark, small_dir, comparison):
     cross = clusters.cluster_assignment_comparison(spark, small_dir).collect()
-    assert sum(r.n for r in cross) == comparison.train.count()
+    assert sum(r.n for r in cross) == comparison.films.train.count()
     spread = modelling.holdout_prediction_spread(spark, small_dir).collect()
     assert all(r.min_prediction <= r.mean_prediction <= r.max_prediction for r in spread)
+
+
+def test_boosted_trees_report_the_chosen_depth(spark, small_dir):
+    rows = modelling.tune_gbt_regression(spark, small_dir).collect()
+    assert sorted(r.max_depth for r in rows) == [10, 25]
+    best = min(rows, key=lambda r: r.mean_cv_rmse)
+    assert best.chosen and 0 < best.test_rmse < 10
+    assert [r.test_rmse for r in rows if not r.chosen] == [None]
+
+
+def test_lost_job_fails_the_search(spark):
+    """A made-up task failure must not pass for a setting without a solution."""
+    from pyspark.ml.functions import array_to_vector
+
+    rows = spark.range(40).select(
+        array_to_vector(F.array(F.col("id").cast("double"))).alias("features"),
+        F.when(F.col("id") == 17, F.raise_error(F.lit("disk lost")).cast("double")).otherwise(F.col("id") + 1.0).alias("label"),
+        (F.col("id") % 2).alias("fold"),
+    )
+    with pytest.raises(Exception, match="disk lost"):
+        tuning.cross_validate(rows, [regression.generalized_linear_regression()], "fold", 2)
+
+
+def test_unsolvable_setting_has_no_score(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    rows = spark.range(40).select(
+        array_to_vector(F.array(F.col("id").cast("double"))).alias("features"),
+        (F.col("id") - 5.0).alias("label"),
+        (F.col("id") % 2).alias("fold"),
+    )
+    result = tuning.cross_validate(rows, [regression.generalized_linear_regression()], "fold", 2)
+    scores = dict(zip(map(regression.describe, result["generalized_linear_regression"].candidate.settings),
+                      result["generalized_linear_regression"].scores, strict=True))
+    assert scores["family=gaussian, link=identity, regParam=0.1"] is not None
+    assert scores["family=gamma, link=log, regParam=0.1"] is None  # labels below zero
+
+
+def test_pooled_isotonic_fit_equals_the_fit_on_all_rows(spark):
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import IsotonicRegression
+
+    rows = spark.range(500).select(
+        array_to_vector(F.array(F.lit(1.0), (F.col("id") % 7).cast("double"))).alias("features"),
+        (F.col("id") * 37 % 11 + F.col("id") % 7).cast("double").alias("label"),
+    )
+    plain = IsotonicRegression(featureIndex=1).fit(rows).transform(rows)
+    pooled = regression.isotonic_regression(1).fit(rows, "features", "label", {"isotonic": True}).transform(rows)
+    want, got = ({r.features[1]: r.prediction for r in table.collect()} for table in (plain, pooled))
+    assert got == pytest.approx(want)
+
+
+def test_changed_tables_change_the_rows(spark, small_dir, scratch):
+    for name in ("title_basics", "title_crew", "holdout_titles"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    ratings = spark.read.parquet(f"{small_dir}/title_ratings.parquet")
+    counts = []
+    for rows in (ratings, ratings.limit(600)):
+        rows.write.mode("overwrite").parquet(f"{scratch}/title_ratings.parquet")
+        with modelling.film_rows(spark, scratch) as films:
+            counts.append(films.train_rows + films.test_rows)
+    assert 0 < counts[1] < counts[0]

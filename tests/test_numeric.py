@@ -103,8 +103,9 @@ def test_director_experience_matches_sql(spark, odd_dir):
 def test_director_experience_counts_earlier_years_only(spark):
     from cinemetric.plans import careers
     films = spark.createDataFrame(
-        [(["d1"], 2000.0, 5.0), (["d1"], 2000.0, 6.0), (["d1", "d2"], 2001.0, 7.0), (["d2"], 2003.0, 8.0)],
-        "directors array<string>, year double, ratings double",
+        [("a", ["d1"], 2000.0, 5.0), ("b", ["d1"], 2000.0, 6.0), ("b", ["d1"], 2000.0, 6.5),
+         ("c", ["d1", "d2"], 2001.0, 7.0), ("d", ["d2"], 2003.0, 8.0)],
+        "id string, directors array<string>, year double, ratings double",
     )
     got = sorted((r.director, r.year, r.earlier_films) for r in careers.director_experience(films).collect())
-    assert got == [("d1", 2000.0, 0), ("d1", 2000.0, 0), ("d1", 2001.0, 2), ("d2", 2003.0, 1)]
+    assert got == [("d1", 2000.0, 0)] * 3 + [("d1", 2001.0, 2), ("d2", 2003.0, 1)]
