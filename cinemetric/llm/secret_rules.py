@@ -23,9 +23,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+#: What follows the first line of a private key: all up to its last line or, if that is missing, the lines in base64.
+#: Possessive repeats keep long keys from exhausting the stack.
+_TO_LAST_LINE = r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+_BREAK = r"(?:\r?\n|(?:\\r)?\\n)"
+_BASE64_LINES = (
+    rf"(?:{_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{{16,}}+|{_BREAK}[A-Za-z0-9+/=]++(?=[ \t]*(?:[\r\n\\\"']|$)))*+"
+)
 #: Published formats of well-known services' keys.
 SERVICE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_TO_LAST_LINE}|{_BASE64_LINES})"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("payment", r"[rs]k_live_[A-Za-z0-9]{16,}"),

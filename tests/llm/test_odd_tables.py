@@ -79,6 +79,24 @@ def test_secrets(tables, kind):
         assert texts[None] == "[secret] " + PROSE and texts[3] is None and texts[7] == ROWS[8][1]
 
 
+def test_private_keys_are_masked_whole(spark):
+    # These keys are made up: their bodies are repeated letters.
+    first, last, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MIIEabcd+/09" * 5
+    long = "\n".join([line] * 3000)
+    texts = {
+        f"a {first}\n{long}\nab==\n{last} b": "a [secret] b",
+        f"a {first}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n{line}\n{last}\nb": "a [secret]\nb",
+        f'"{first}\\n{line}\\nab==\\n{last}\\n"': '"[secret]\\n"',
+        f"{first}\n{line}\nab==\n\nThe text goes on.": "[secret]\n\nThe text goes on.",
+        f"{first}\nDEK-Info: AES-128-CBC,00\n\n{long}\nab": "[secret]",
+        f"{first} {line} {line}": "[secret]",
+        f"{first}\n{line}\n{last}\nand\n{first}\n{line}\n{last}": "[secret]\nand\n[secret]",
+        f"The line {first} begins a key.": "The line [secret] begins a key.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in mask_secrets(docs).collect()} == dict(enumerate(texts.values()))
+
+
 @pytest.mark.parametrize("kind", ["odd", "empty"])
 def test_language(tables, kind):
     rows = identify(tables[kind], fit_document_languages(tables[kind])).collect()
