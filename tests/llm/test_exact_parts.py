@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from cinemetric.llm.keyword_search import _PARTS, _shards, _terms, top_documents
+from cinemetric.llm import keyword_search
+from cinemetric.llm.keyword_search import _PARTS, _shards, _terms, build_index, search, top_documents
 from cinemetric.llm.packing import plan
 from cinemetric.llm.segmentation import MODEL_FILE, SPACE, PieceLattice
 
@@ -32,6 +34,23 @@ def test_best_documents_equal_full_scoring(seed):
     assert np.allclose(found, expected) and np.allclose(scores[docs], found)
 
 
+def test_search_counts_every_query_word(spark, monkeypatch):
+    """Long queries against plain BM25, sent to the shards in several turns; the texts are random words."""
+    monkeypatch.setattr(keyword_search, "TURN_TERMS", 50)
+    random = np.random.default_rng(0)
+    texts = [" ".join(f"w{int(w)}" for w in random.zipf(1.3, 60) % 400) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = search(build_index(docs.coalesce(1)), docs.where("doc_id < 5").selectExpr("doc_id as query_id", "text")).collect()
+    words = [Counter(t.split()) for t in texts]
+    frequency = Counter(w for counts in words for w in counts)
+    for query in range(5):
+        weights = {w: np.log(1 + (300 - frequency[w] + 0.5) / (frequency[w] + 0.5)) for w in words[query]}
+        scores = [sum(weight * c[w] * 2.2 / (c[w] + 1.2) for w, weight in weights.items() if w in c) for c in words]
+        rows = sorted((r for r in found if r.query_id == query), key=lambda r: r["rank"])
+        assert np.allclose([r.score for r in rows], sorted(scores, reverse=True)[:10])
+        assert np.allclose([scores[r.doc_id] for r in rows], [r.score for r in rows])
+
+
 @pytest.mark.parametrize("word", ["the", "nation", "Größe,", "aaaa", "x\ny"])
 def test_segmentations_equal_enumeration(word):
     lattice = PieceLattice(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), best=5)
