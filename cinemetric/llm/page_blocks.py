@@ -71,7 +71,7 @@ def _opened(parent: Node, tag: str, attributes: str) -> Node:
     noise = noise or bool(attributes and _HIDDEN.search(attributes))
     if tag in INLINE:
         return Node(tag, parent.path, noise, parent.main, parent.children)
-    label = f"{tag}.{names.get('class', '')}"
+    label = f"{tag}.{names.get('class', '')}{' role=main' if role == 'main' else ''}"
     parent.children.append(label)
     return Node(tag, name_hash(f"{parent.path}>{label}"), noise, parent.main or tag in MAIN or role == "main")
 

@@ -142,3 +142,11 @@ def test_pages(spark, kind):
     texts = sorted(r.text for r in extract_main_text(pages).collect())
     verdicts = [r.verdict for r in judge_urls(pages).collect()]
     assert (texts, verdicts) == ((["", "", "a &am", "a &am"], ["allow"] * 4) if kind == "odd" else ([], []))
+
+
+def test_repeated_parts_of_the_main_element_are_cut(spark):
+    notice = '<div class="x1">We sell umbrellas</div><ul class="x2"><li>Start<li>Contact</ul>'
+    pages = [(f"http://a.org/{i}", f"<main>{notice}<p>Story {i}</p><p>It ends {i}</p></main>", f"Story {i}\nIt ends {i}") for i in range(6)]
+    pages += [(f"http://b.org/{i}", f'<div class="ad">Offer {i}</div><article><p>One story</p></article>', "One story") for i in range(6)]
+    found = extract_main_text(spark.createDataFrame(pages, "url string, html string, expected string")).collect()
+    assert [r.text for r in found] == [r.row.expected for r in found] and len(found) == 12
