@@ -8,8 +8,7 @@ unwanted, and their other words are learned from that.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import lru_cache, reduce
 from math import log
 
@@ -17,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetric.llm.tables import stored
+
 #: Words that mark a host as unwanted.
 UNWANTED = frozenset(
     "casino casinos poker bet bets betting gambling slots jackpot lottery porn porno sex sexy xxx adult nude escort escorts pill pills viagra cialis pharmacy "
@@ -32,9 +33,6 @@ COMMON = (
     "zone land x"
 ).split()
 
-#: Words that naive Bayes knows, at most: those on the most hosts.
-MAX_WORDS = 50_000
-
 Rule = tuple[str, str, str]
 #: Host (with its subdomains), start of the path, and verdict.
 RULES: tuple[Rule, ...] = (
@@ -45,7 +43,7 @@ RULES: tuple[Rule, ...] = (
     ("com", "/de/", "block"),
 )
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = r"\p{L}+"
 _COSTS = {w: log(i + 2) + 4 for i, w in enumerate([*COMMON, *sorted(UNWANTED)])}
 _LONGEST = max(map(len, _COSTS))
 
@@ -74,12 +72,6 @@ def split_words(name: str) -> tuple[str, ...]:
     return tuple(reversed(parts))
 
 
-def url_words(host: str | None, path: str | None) -> list[str]:
-    """The distinct words of a URL; those of the path are marked with a slash."""
-    own = {w for name in _LETTERS.findall(host or "") for w in split_words(name)}
-    return sorted(own | {f"/{w}" for w in _LETTERS.findall((path or "").lower())})
-
-
 def url_parts(url: str) -> tuple[Column, Column]:
     """Host, with A-Z in lower case, and path; both empty for null or without ``://``."""
     whole = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -99,48 +91,56 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return reduce(add, sorted(rules, key=lambda r: len(r[0] + r[1])), none)
 
 
-def _words_udf() -> Callable[[str, str], Column]:
-    @F.pandas_udf("array<string>")
-    def words(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([url_words(h, p) for h, p in zip(hosts, paths, strict=True)])
+def host_words(hosts: DataFrame) -> DataFrame:
+    """The distinct words of every host: (host, word)."""
+    split = F.pandas_udf(lambda names: pd.Series([list(split_words(n)) for n in names]), "array<string>")
+    names = hosts.select("host", F.explode(F.regexp_extract_all("host", F.lit(_LETTERS), F.lit(0))).alias("name"))
+    return names.select("host", F.explode(split("name")).alias("word")).distinct()
 
-    return words
 
+def path_words(urls: DataFrame) -> DataFrame:
+    """The distinct words of every path, marked with a slash: (host, path, word)."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("path"), F.lit(_LETTERS), F.lit(0)))
+    return urls.select("host", "path", F.explode(words).alias("word")).withColumn("word", F.concat(F.lit("/"), "word"))
 
-def fit_word_scores(urls: DataFrame) -> tuple[float, dict[str, float]]:
-    """Naive Bayes from all (host, path) rows: the prior log odds of being unwanted, and each word's share in them.
+
+def fit_word_scores(hosts: DataFrame, words: DataFrame) -> tuple[float, DataFrame]:
+    """Naive Bayes from distinct (host) and (host, word) rows: the prior log odds of being unwanted, and (word, score) for every word.
 
     Every host counts once per word, however many pages it has.
     """
-    rows = urls.select("host", F.explode(_words_udf()("host", "path")).alias("word")).distinct()
-    bad_hosts = rows.where(F.col("word").isin(*UNWANTED)).select("host").distinct().withColumn("bad", F.lit(1))
-    marked = rows.join(bad_hosts, "host", "left").groupBy("word").agg(F.count("bad").alias("bad"), F.count_if(F.col("bad").isNull()).alias("good"))
-    hosts = urls.select("host").distinct().join(bad_hosts, "host", "left").agg(F.count("bad"), F.count_if(F.col("bad").isNull())).first()
-    totals = marked.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
-    words = marked.orderBy(F.col("bad") + F.col("good"), "word", ascending=False).limit(MAX_WORDS).collect()
-    bad, good, kinds = (n or 0 for n in totals)
-    scores = {w: log((b + 1) / (bad + kinds)) - log((g + 1) / (good + kinds)) for w, b, g in words}
-    return log((hosts[0] + 1) / (hosts[1] + 1)), scores
+    bad_hosts = words.where(F.col("word").isin(*UNWANTED)).select("host").distinct().withColumn("bad", F.lit(1))
+    counts = [F.count("bad").alias("bad"), F.count_if(F.col("bad").isNull()).alias("good")]
+    marked = stored(words.join(bad_hosts, "host", "left").groupBy("word").agg(*counts), "word-counts")
+    bad_n, good_n = hosts.join(bad_hosts, "host", "left").agg(*counts).first()
+    bad, good, kinds = (n or 0 for n in marked.agg(F.sum("bad"), F.sum("good"), F.count("*")).first())
+    score = F.log((F.col("bad") + 1) / F.lit(float(max(1, bad + kinds)))) - F.log((F.col("good") + 1) / F.lit(float(max(1, good + kinds))))
+    return log((bad_n + 1) / (good_n + 1)), marked.select("word", score.alias("score"))
 
 
 def judge_urls(pages: DataFrame, url_col: str = "url", rules: Sequence[Rule] = RULES) -> DataFrame:
     """Return (row, host, path, rule, verdict) per row, with each whole row as a struct.
 
     The longest fitting rule decides; where none fits, the words do.  Without
-    known words, and so for null or malformed URLs, the verdict is ``allow``.
+    words, and so for null or malformed URLs, the verdict is ``allow``.
     """
     host, path = url_parts(url_col)
     row = F.struct(*[pages[c] for c in pages.columns]).alias("row")
     urls = pages.select(row, host.alias("host"), path.alias("path"))
-    prior, scores = fit_word_scores(urls.select("host", "path"))
-
-    @F.pandas_udf("boolean")
-    def unwanted(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        known = ([scores[w] for w in url_words(h, p) if w in scores] for h, p in zip(hosts, paths, strict=True))
-        return pd.Series([bool(k) and prior + sum(k) > 0 for k in known], dtype=bool)
-
-    found = urls.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules)).withColumn("unwanted", unwanted("host", "path"))
-    verdict = F.coalesce("found.verdict", F.when(F.col("unwanted"), "block").otherwise("allow"))
+    distinct = stored(urls.select("host", "path").distinct(), "urls")
+    hosts = distinct.select("host").distinct()
+    in_hosts, in_paths = stored(host_words(hosts), "host-words"), path_words(distinct)
+    prior, scores = fit_word_scores(hosts, in_hosts.union(in_paths.select("host", "word").distinct()))
+
+    by_host = in_hosts.join(scores, "word").groupBy("host").agg(F.sum("score").alias("host_score"))
+    by_path = in_paths.join(scores, "word").groupBy("host", "path").agg(F.sum("score").alias("path_score"))
+    total = F.coalesce("host_score", F.lit(0.0)) + F.coalesce("path_score", F.lit(0.0))
+    known = F.col("host_score").isNotNull() | F.col("path_score").isNotNull()
+    judged = distinct.join(by_host, "host", "left").join(by_path, ["host", "path"], "left")
+    unwanted = judged.where(known & (total + prior > 0)).select("host", "path", F.lit("block").alias("by_words"))
+
+    found = urls.join(unwanted, ["host", "path"], "left").withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
+    verdict = F.coalesce("found.verdict", "by_words", F.lit("allow"))
     return found.select("row", "host", "path", F.col("found.rule").alias("rule"), verdict.alias("verdict"))
 
 

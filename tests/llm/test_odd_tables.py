@@ -150,3 +150,12 @@ def test_repeated_parts_of_the_main_element_are_cut(spark):
     pages += [(f"http://b.org/{i}", f'<div class="ad">Offer {i}</div><article><p>One story</p></article>', "One story") for i in range(6)]
     found = extract_main_text(spark.createDataFrame(pages, "url string, html string, expected string")).collect()
     assert [r.text for r in found] == [r.row.expected for r in found] and len(found) == 12
+
+
+def test_rare_words_count_among_many(spark):
+    """A telling host word is scored although 60,000 path words are on more hosts; all addresses are made up."""
+    common = spark.range(60_000).selectExpr("concat('/', translate(cast(id as string), '0123456789', 'abcdefghij')) as path")
+    hosts = spark.createDataFrame([("http://q.test",), ("http://z.test",)], "host string")
+    pages = common.crossJoin(hosts).selectExpr("concat(host, path) as url")
+    pages = pages.union(spark.createDataFrame([("http://casino.test",)], "url string"))
+    assert [r.verdict for r in judge_urls(pages).where("host = 'casino.test'").collect()] == ["block"]
