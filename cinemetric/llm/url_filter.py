@@ -1,6 +1,7 @@
 """Allow or block URLs by host rules, and else by the words in their names.
 
-Host names run words together.  A unigram model finds the likeliest split, and
+Host names run words together.  A unigram model, counted in all hosts and paths,
+finds the likeliest split, and
 multinomial naive Bayes scores the words of host and path.  Its training
 examples are the hosts themselves: those named with a telling word are
 unwanted, and their other words are learned from that.
@@ -8,9 +9,9 @@ unwanted, and their other words are learned from that.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import lru_cache, reduce
-from math import log
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from math import exp, log
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ UNWANTED = frozenset(
     "casino casinos poker bet bets betting gambling slots jackpot lottery porn porno sex sexy xxx adult nude escort escorts pill pills viagra cialis pharmacy "
     "spam spammer phishing scam malware warez crack cracked ads adserver adserving doubleclick tracker clickbait payday loans".split()
 )
-#: Further words common in host names, the more frequent first.
+#: Further words common in host names, the more frequent first: what is known before any are counted.
 COMMON = (
     "the of and to in for on with my your new best free online web site blog news shop store home world net info life live art music game games play video "
     "photo book books travel food health sport sports school science tech data code cloud mail host car cars city club team group media press daily times "
@@ -44,21 +45,29 @@ RULES: tuple[Rule, ...] = (
 )
 
 _LETTERS = r"\p{L}+"
+#: How many counted words the words known beforehand weigh as much as.
+PRIOR_WORDS = 10_000
+#: The most characters that a part of a host name can have.
+LABEL_LENGTH = 63
 _COSTS = {w: log(i + 2) + 4 for i, w in enumerate([*COMMON, *sorted(UNWANTED)])}
-_LONGEST = max(map(len, _COSTS))
 
 
-@lru_cache(maxsize=100_000)
-def split_words(name: str) -> tuple[str, ...]:
-    """The likeliest split of a lower-case name into words; unknown stretches stay whole."""
+def split_words(name: str, counts: Mapping[str, int], total: int) -> list[str]:
+    """The likeliest split of a lower-case name into words; unknown stretches stay whole.
+
+    ``counts`` has how often the name's substrings occur as words among ``total`` words.
+    """
+    shares = {w: PRIOR_WORDS * exp(-cost) for w, cost in _COSTS.items() if w in name}
+    costs = {w: log((total + PRIOR_WORDS) / (counts.get(w, 0) + shares.get(w, 0.0))) for w in shares.keys() | counts.keys()}
+    longest = max(map(len, costs), default=0)
     best: list[tuple[float, int, bool]] = [(0.0, 0, True)]  # cost so far, start of the last part, whether it is a known word
     unknown: list[tuple[float, int]] = [(9.0, 0)]  # cheapest way to be inside an unknown stretch, and its start
     for end in range(1, len(name) + 1):
         cost, start = unknown[-1]
         unknown[-1] = cost + 3.0, start
         choice = (*unknown[-1], False)
-        for begin in range(max(0, end - _LONGEST), end):
-            word = _COSTS.get(name[begin:end])
+        for begin in range(max(0, end - longest), end):
+            word = costs.get(name[begin:end])
             if word is not None and best[begin][0] + word < choice[0]:
                 choice = best[begin][0] + word, begin, True
         best.append(choice)
@@ -69,7 +78,7 @@ def split_words(name: str) -> tuple[str, ...]:
         begin = best[end][1]
         parts.append(name[begin:end])
         end = begin
-    return tuple(reversed(parts))
+    return parts[::-1]
 
 
 def url_parts(url: str) -> tuple[Column, Column]:
@@ -91,11 +100,36 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return reduce(add, sorted(rules, key=lambda r: len(r[0] + r[1])), none)
 
 
-def host_words(hosts: DataFrame) -> DataFrame:
-    """The distinct words of every host: (host, word)."""
-    split = F.pandas_udf(lambda names: pd.Series([list(split_words(n)) for n in names]), "array<string>")
-    names = hosts.select("host", F.explode(F.regexp_extract_all("host", F.lit(_LETTERS), F.lit(0))).alias("name"))
-    return names.select("host", F.explode(split("name")).alias("word")).distinct()
+def host_words(hosts: DataFrame, in_paths: DataFrame) -> DataFrame:
+    """The distinct words of every host: (host, word).
+
+    Words are counted once per part of a host name and once per host with them
+    in a path.  A name's own occurrences don't make it a word.
+    """
+    labels = hosts.select("host", F.explode(F.split("host", r"\.")).alias("label"))
+    names = labels.select("host", "label", F.explode(F.regexp_extract_all("label", F.lit(_LETTERS), F.lit(0))).alias("name"))
+    own = names.select("label", F.col("name").alias("word")).distinct().select("word", F.lit(1).alias("labels"), F.lit(0).alias("paths"))
+    others = in_paths.select("host", F.substring("word", 2, 2**31 - 1).alias("word")).distinct().select("word", F.lit(0).alias("labels"), F.lit(1).alias("paths"))
+    counts = stored(own.union(others).groupBy("word").agg(F.sum("labels").alias("labels"), F.sum("paths").alias("paths")), "name-words")
+    total = counts.agg(F.sum(F.col("labels") + F.col("paths"))).first()[0] or 0
+
+    distinct = names.select("name").distinct()
+    pieces = F.expr(
+        "array_distinct(flatten(transform(sequence(1, length(name)), i -> "
+        f"transform(sequence(1, least({LABEL_LENGTH}, length(name) - i + 1)), n -> substring(name, i, n)))))"
+    )
+    itself = F.when(F.col("word") == F.col("name"), F.least("labels", F.lit(1)) + F.least("paths", F.lit(1))).otherwise(0)
+    known = distinct.select("name", F.explode(pieces).alias("word")).join(counts, "word")
+    known = known.select("name", "word", (F.col("labels") + F.col("paths") - itself).alias("n")).where("n > 0")
+    known = known.groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("known"))
+
+    @F.pandas_udf("array<string>")
+    def split(names: pd.Series, words: pd.Series, numbers: pd.Series) -> pd.Series:
+        counted = ({} if w is None else dict(zip(w, n, strict=True)) for w, n in zip(words, numbers, strict=True))
+        return pd.Series([split_words(name, c, total) for name, c in zip(names, counted, strict=True)])
+
+    found = stored(distinct.join(known, "name", "left").select("name", split("name", "known.word", "known.n").alias("words")), "split-names")
+    return names.join(found, "name").select("host", F.explode("words").alias("word")).distinct()
 
 
 def path_words(urls: DataFrame) -> DataFrame:
@@ -129,7 +163,8 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: Sequence[Rule] = R
     urls = pages.select(row, host.alias("host"), path.alias("path"))
     distinct = stored(urls.select("host", "path").distinct(), "urls")
     hosts = distinct.select("host").distinct()
-    in_hosts, in_paths = stored(host_words(hosts), "host-words"), path_words(distinct)
+    in_paths = path_words(distinct)
+    in_hosts = stored(host_words(hosts, in_paths), "host-words")
     prior, scores = fit_word_scores(hosts, in_hosts.union(in_paths.select("host", "word").distinct()))
 
     by_host = in_hosts.join(scores, "word").groupBy("host").agg(F.sum("score").alias("host_score"))

@@ -18,7 +18,7 @@ from cinemetric.llm.secret_scan import mask_secrets, secret_spans
 from cinemetric.llm.segmentation import MODEL_FILE, segment
 from cinemetric.llm.site_style import extract_main_text
 from cinemetric.llm.toxicity import fit_toxicity
-from cinemetric.llm.url_filter import judge_urls
+from cinemetric.llm.url_filter import host_words, judge_urls, path_words
 
 PROSE = "The quick brown fox jumps over the lazy dog while seven wise owls watch from an old oak tree"
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, node string, score double, row string, spans string, kinds string"
@@ -159,3 +159,12 @@ def test_rare_words_count_among_many(spark):
     pages = common.crossJoin(hosts).selectExpr("concat(host, path) as url")
     pages = pages.union(spark.createDataFrame([("http://casino.test",)], "url string"))
     assert [r.verdict for r in judge_urls(pages).where("host = 'casino.test'").collect()] == ["block"]
+
+
+def test_host_names_are_split_by_words_seen_elsewhere(spark):
+    """German words known only from the paths of other, made-up hosts."""
+    rows = [("a.test", "/garten/zwerge"), ("b.test", "/zwerge-garten"), ("gartenzwerge.test", "/gartenzwerge"), ("bestcasino.test", "")]
+    urls = spark.createDataFrame(rows, "host string, path string")
+    found = host_words(urls.select("host"), path_words(urls)).collect()
+    assert {r.word for r in found if r.host == "gartenzwerge.test"} == {"garten", "zwerge", "test"}
+    assert {r.word for r in found if r.host == "bestcasino.test"} == {"best", "casino", "test"}
