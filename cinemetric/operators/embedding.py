@@ -1,114 +1,184 @@
-"""Skip-gram token embeddings for list columns, one Word2Vec model per list.
+"""Skip-gram token embeddings for list columns, fitted with joins and grouped sums.
 
-A row's vector is the mean of its tokens' vectors; an unknown token adds
-nothing but still counts in the divisor, and an empty list gives zeros.
+A token's vector is trained to predict the tokens that stand near it in the
+same list.  The fit never walks through the lists: it counts each pair of near
+tokens once and keeps the counts as a table.  Every training round then joins the
+pairs to the current vectors and adds up, per token, how its neighbours pull at
+it.  The noise of negative sampling is not sampled either, its expected push
+follows from the mean and the second moments of all vectors.  Pairs, vocabulary
+and vectors stay distributed tables, so neither the driver nor any task holds
+them whole, and a token of any frequency costs each task one partial sum.
 
-Applying a fitted model has two plans, chosen by a size check on the
-vocabulary:
+Sums are taken over fixed-point integers and vectors are kept as multiples of
+2**-30.  Additions are thus exact in any order: a fit gives the same vectors on
+any partitioning, and lists with the same tokens get the same mean.
 
-* up to ``broadcast_limit`` word-vector values, Spark's own transform ships
-  the vocabulary to every task once and averages JVM-side (no shuffle);
-* beyond that, the vocabulary stays a distributed table: each distinct token
-  list is exploded, joined to the vectors on the token, averaged per list and
-  joined back on the list.  Equal lists get equal vectors by construction,
-  and AQE splits the partitions of very common lists.
+A row's vector is the mean of its tokens' vectors; an unknown token adds
+nothing but still counts in the divisor, and an empty list gives zeros.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Word-vector values (tokens x size) the broadcast plan may ship to every task.
-DEFAULT_BROADCAST_LIMIT = 20_000_000
+from cinemetric.sources.files import staged
+
 EMBEDDING_SEED = 42
-# One task trains by default, whatever the size of the input: only then do fits repeat exactly.
-TRAINING_PARTITIONS = 1
-
-
-def fit_embedding(
-    df: DataFrame,
-    input_col: str,
-    size: int,
-    seed: int = EMBEDDING_SEED,
-    min_count: int = 0,
-    num_partitions: int = TRAINING_PARTITIONS,
-    max_iter: int = 1,
-    window: int = 5,
-) -> Word2VecModel:
-    """Fit a skip-gram model on a token-list column; every token is kept when ``min_count`` is 0.
-
-    The fit is the same at every size: ``num_partitions`` tasks train on a
-    share of the lists each.  More than one shortens the fit of a very large
-    catalogue, but its vectors then vary from run to run.  The vocabulary and its vectors pass through the
-    driver, which needs about 100 bytes and 8 * ``size`` bytes per distinct token.
+# Tokens up to this many places apart are neighbours; nearer ones count more.
+WINDOW = 5
+ROUNDS = 5
+# Length of a training step, in mean gradients per occurrence of the token.
+RATE = 2.0
+# No vector component leaves this range, which keeps rare tokens' steps and all exact sums bounded.
+LARGEST = 4.0
+_VECTOR_STEP = float(1 << 30)
+_SUM_STEP = float(1 << 50)
+
+
+@dataclass(frozen=True)
+class TokenVectors:
+    """The fitted vocabulary of one list column: a table (token, vector array<double>)."""
+
+    table: DataFrame
+    size: int
+
+    def save(self, path: str) -> None:
+        """Write the table to ``path``; fails if something is there."""
+        self.table.write.parquet(path)
+
+    @classmethod
+    def load(cls, path: str, size: int) -> TokenVectors:
+        return cls(SparkSession.active().read.parquet(path), size)
+
+
+def near_pairs(lists: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(list, token, neighbour, weight) counted over rows (list, tokens), in both directions.
+
+    Tokens next to each other weigh ``window``, those ``window`` places apart 1.
     """
-    w2v = Word2Vec(
-        inputCol=input_col,
-        outputCol=f"{input_col}__vec",
-        vectorSize=size,
-        minCount=min_count,
-        seed=seed,
-        numPartitions=num_partitions,
-        maxIter=max_iter,
-        windowSize=window,
-    )
-    # Rows reach the model in a fixed order within each partition, so a rerun fits the same vectors.
-    return w2v.fit(df.select(input_col).sortWithinPartitions(input_col))
+    pairs = F.expr(f"""
+        flatten(transform(sequence(1, least({int(window)}, size(tokens) - 1)), gap ->
+            flatten(transform(sequence(0, size(tokens) - gap - 1), i -> array(
+                struct(tokens[i] AS token, tokens[i + gap] AS neighbour, {int(window)} + 1 - gap AS weight),
+                struct(tokens[i + gap] AS token, tokens[i] AS neighbour, {int(window)} + 1 - gap AS weight))))))
+    """)
+    found = lists.where(F.size("tokens") > 1).select("list", F.explode(pairs).alias("pair")).select("list", "pair.*")
+    return found.groupBy("list", "token", "neighbour").agg(F.sum("weight").alias("weight"))
 
 
-def vocabulary(model: Word2VecModel) -> DataFrame:
-    """(token, vector array<double>) of a fitted model, as a distributed table."""
-    return model.getVectors().select(
-        F.col("word").alias("token"), vector_to_array("vector").alias("vector")
-    )
+def _exact_sum(value: Column) -> Column:
+    """A sum that doesn't depend on the order of its rows; the shares in it add up to 1 at most."""
+    return F.sum(F.round(value * _SUM_STEP).cast("long")) / _SUM_STEP
+
+
+def _dot(left: list[Column], right: list[Column]) -> Column:
+    return reduce(add, (a * b for a, b in zip(left, right)))
 
 
-def vocabulary_size(model: Word2VecModel) -> int:
-    return model.getVectors().count()
+def _start(lists: DataFrame, pairs: DataFrame, sizes: Mapping[str, int], seed: int) -> DataFrame:
+    """Every token with its share of the list's tokens, its total pair weight and its start vectors.
+
+    Vectors start as small pseudo-random numbers, fixed by token and seed, and
+    context vectors as zeros; components beyond the list's size stay zero.
+    """
+    counts = lists.select("list", F.explode("tokens").alias("token")).groupBy("list", "token").agg(F.count(F.lit(1)).alias("n"))
+    weights = pairs.groupBy("list", "token").agg(F.sum("weight").alias("total"))
+    all_tokens = counts.groupBy("list").agg(F.sum("n").alias("all"))
+    size = F.create_map(*[F.lit(x) for item in sizes.items() for x in item])[F.col("list")]
+    steps = 1 << 20
+    components = {
+        f"v{i}": F.when(F.lit(i) < size, F.round(
+            (F.pmod(F.xxhash64("token", F.lit(i), F.lit(seed)), F.lit(steps)) / steps - 0.5) / size * _VECTOR_STEP) / _VECTOR_STEP
+        ).otherwise(0.0)
+        for i in range(max(sizes.values()))
+    }
+    zeros = {f"c{i}": F.lit(0.0) for i in range(max(sizes.values()))}
+    joined = counts.join(weights, ["list", "token"], "left").join(all_tokens, "list")
+    return joined.select("list", "token", (F.col("n") / F.col("all")).alias("share"), "total").withColumns(components | zeros)
+
+
+def _round(state: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """One training round: all vectors move by the pull of their neighbours less the expected push of noise."""
+    kinds = {"v": "c", "c": "v"}  # vectors are pulled by contexts and contexts by vectors
+    names = [f"{kind}{i}" for kind in kinds for i in range(size)]
+    own, other = state.alias("own"), state.alias("other")
+
+    def columns(alias: str, kind: str) -> list[Column]:
+        return [F.col(f"{alias}.{kind}{i}" if alias else f"{kind}{i}") for i in range(size)]
+
+    near = pairs.alias("pairs").join(
+        own, (F.col("pairs.list") == F.col("own.list")) & (F.col("pairs.token") == F.col("own.token"))
+    ).join(other, (F.col("pairs.list") == F.col("other.list")) & (F.col("pairs.neighbour") == F.col("other.token")))
+    missing = {kind: F.col("weight") / F.col("own.total") / (1 + F.exp(_dot(columns("own", kind), columns("other", by))))
+               for kind, by in kinds.items()}
+    pulled = near.select(
+        F.col("pairs.list").alias("list"), F.col("pairs.token").alias("token"),
+        *[(missing[kind] * F.col(f"other.{by}{i}")).alias(f"pull_{kind}{i}") for kind, by in kinds.items() for i in range(size)],
+    ).groupBy("list", "token").agg(*[_exact_sum(F.col(f"pull_{name}")).alias(f"pull_{name}") for name in names])
+
+    share = F.col("share")
+    moments = state.groupBy("list").agg(
+        *[_exact_sum(share * F.col(name)).alias(f"mean_{name}") for name in names],
+        *[_exact_sum(share * F.col(f"{kind}{i}") * F.col(f"{kind}{j}")).alias(f"square_{kind}{i}_{j}")
+          for kind in kinds for i in range(size) for j in range(i, size)],
+    )
+
+    def moved(kind: str, i: int) -> Column:
+        by = kinds[kind]
+        squares = [F.col(f"square_{by}{min(i, j)}_{max(i, j)}") for j in range(size)]
+        push = F.col(f"mean_{by}{i}") / 2 + _dot(columns("", kind), squares) / 4
+        value = F.col(f"{kind}{i}") + RATE * (F.col(f"pull_{kind}{i}") - push)
+        bounded = F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), value))
+        # A token without neighbours isn't trained: it keeps its start vectors.
+        trained = F.round(bounded * _VECTOR_STEP) / _VECTOR_STEP
+        return F.when(F.col("total").isNull(), F.col(f"{kind}{i}")).otherwise(trained).alias(f"{kind}{i}")
 
+    return state.join(pulled, ["list", "token"], "left").join(moments, "list").select(
+        "list", "token", "share", "total", *[moved(kind, i) for kind in kinds for i in range(size)])
 
-def _embed_broadcast(df: DataFrame, model: Word2VecModel, input_col: str, output_col: str) -> DataFrame:
-    tmp = f"{output_col}__v"
-    m = model.copy()
-    m.setInputCol(input_col)
-    m.setOutputCol(tmp)
-    return m.transform(df).withColumn(output_col, vector_to_array(tmp)).drop(tmp)
 
+def fit_embeddings(df: DataFrame, sizes: Mapping[str, int], seed: int = EMBEDDING_SEED, rounds: int = ROUNDS,
+                   window: int = WINDOW) -> dict[str, TokenVectors]:
+    """Fit one vocabulary of vectors per token-list column; ``sizes`` maps columns to vector lengths.
 
-def _embed_join(df: DataFrame, model: Word2VecModel, input_col: str, output_col: str) -> DataFrame:
-    size = model.getVectorSize()
-    vocab = vocabulary(model)
+    Every token is kept, however rare; case counts, and the empty string is a
+    token.  Null lists and null tokens are passed over.  All columns train in the
+    same jobs.  Pairs and each round's vectors are written to the shared folder,
+    so a lost executor repeats one round at most.
+    """
+    named = F.array(*[F.struct(F.lit(c).alias("list"), F.filter(c, lambda token: token.isNotNull()).alias("tokens")) for c in sizes])
+    lists = df.select(F.explode(named).alias("named")).select("named.*")
+    pairs = staged(near_pairs(lists, window), "token-pairs")
+    size = max(sizes.values())
+    state = staged(_start(lists, pairs, sizes, seed), "token-vectors")
+    for _ in range(rounds):
+        state = staged(_round(state, pairs, size), "token-vectors")
+    return {
+        column: TokenVectors(
+            state.where(F.col("list") == column).select("token", F.array(*[f"v{i}" for i in range(length)]).alias("vector")), length)
+        for column, length in sizes.items()
+    }
+
+
+def embed(df: DataFrame, vectors: TokenVectors, input_col: str, output_col: str) -> DataFrame:
+    """Add ``output_col``: the mean of the row's token vectors, as array<double>.
+
+    Each distinct list is averaged once and joined back to its rows, so a very
+    common list or token is looked up once.  Both joins ship the vocabulary or the
+    means to every task where Spark finds them small, and shuffle them otherwise.
+    """
     lists = df.select(F.col(input_col).alias("__list")).where(F.size("__list") > 0).distinct()
     tokens = lists.select("__list", F.explode("__list").alias("token"))
-    summed = (
-        tokens.join(vocab, "token", "left")
-        .groupBy("__list")
-        .agg(*[F.sum(F.col("vector")[i]).alias(f"__s{i}") for i in range(size)])
-    )
-    n = F.size("__list").cast("double")
-    means = summed.select(
-        "__list",
-        F.array(*[F.coalesce(F.col(f"__s{i}"), F.lit(0.0)) / n for i in range(size)]).alias("__mean"),
-    )
-    zeros = F.array(*[F.lit(0.0) for _ in range(size)])
+    sums = tokens.join(vectors.table, "token", "left").groupBy("__list").agg(
+        *[F.sum(F.col("vector")[i]).alias(f"__s{i}") for i in range(vectors.size)])
+    means = sums.select("__list", F.array(
+        *[F.coalesce(F.col(f"__s{i}"), F.lit(0.0)) / F.size("__list") for i in range(vectors.size)]).alias("__mean"))
+    zeros = F.array(*[F.lit(0.0)] * vectors.size)
     joined = df.join(means, df[input_col] == means["__list"], "left")
     return joined.withColumn(output_col, F.coalesce(F.col("__mean"), zeros)).drop("__list", "__mean")
-
-
-def embed(
-    df: DataFrame,
-    model: Word2VecModel,
-    input_col: str,
-    output_col: str,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    vocab_size: int | None = None,
-) -> DataFrame:
-    """Add ``output_col``: the mean of the row's token vectors, as array<double>."""
-    if vocab_size is None:
-        vocab_size = vocabulary_size(model)
-    if vocab_size * model.getVectorSize() <= broadcast_limit:
-        return _embed_broadcast(df, model, input_col, output_col)
-    return _embed_join(df, model, input_col, output_col)

@@ -14,14 +14,13 @@ test and hold-out films cannot leak into the features.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml.feature import MinMaxScalerModel, Word2VecModel
+from pyspark.ml.feature import MinMaxScalerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.operators.embedding import TRAINING_PARTITIONS, embed, fit_embedding, vocabulary_size
+from cinemetric.operators.embedding import TokenVectors, embed, fit_embeddings
 from cinemetric.operators.features import ASSEMBLER_ORDER, apply_min_max, feature_array, fit_min_max, numeric_value
 from cinemetric.operators.text_features import remove_stop_words
 from cinemetric.plans.extraction import extract
@@ -50,28 +49,24 @@ QUARANTINE_REASON = "year_or_duration_not_number"
 class FeatureModels:
     """The fitted pieces of the preparation: four embeddings and one scaler."""
 
-    embeddings: dict[str, Word2VecModel]
+    embeddings: dict[str, TokenVectors]
     scaler: MinMaxScalerModel
-    vocab_sizes: dict[str, int] = field(default_factory=dict)
 
     def save(self, path: str) -> None:
         """Write the five models below ``path``; fails rather than replace an existing model."""
-        for out, model in self.embeddings.items():
-            model.write().save(f"{path}/{out}")
+        save_embeddings(self.embeddings, path)
         self.scaler.write().save(f"{path}/scaler")
 
     @classmethod
     def load(cls, path: str) -> FeatureModels:
-        embeddings = {out: Word2VecModel.load(f"{path}/{out}") for _, out, _ in EMBEDDINGS}
+        embeddings = {list_col: TokenVectors.load(f"{path}/{out}", size) for list_col, out, size in EMBEDDINGS}
         return cls(embeddings, MinMaxScalerModel.load(f"{path}/scaler"))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Prepared feature rows from numeric films (see :func:`numeric_rows`)."""
         out = remove_stop_words(rows, "title", "title_no_stop")
         for list_col, vec_col, _ in EMBEDDINGS:
-            model = self.embeddings[vec_col]
-            size = self.vocab_sizes.get(vec_col)
-            out = embed(out, model, list_col, vec_col, vocab_size=size)
+            out = embed(out, self.embeddings[list_col], list_col, vec_col)
         out = apply_min_max(out, self.scaler, [c for c, _ in SCALED], [o for _, o in SCALED])
         return out
 
@@ -87,23 +82,21 @@ def _is_numeric() -> F.Column:
     return F.col("year").isNotNull() & F.col("duration_value").isNotNull()
 
 
-def fit_feature_models(rows: DataFrame, seed: int = 42, num_partitions: int = TRAINING_PARTITIONS) -> FeatureModels:
-    """Fit the four embeddings and the scaler on ``rows`` (numeric films)."""
-    with_words = remove_stop_words(rows, "title", "title_no_stop")
-    embeddings = fit_embeddings(with_words, seed=seed, num_partitions=num_partitions)
-    sizes = {vec_col: vocabulary_size(model) for vec_col, model in embeddings.items()}
-    scaler = fit_min_max(rows, [c for c, _ in SCALED])
-    return FeatureModels(embeddings, scaler, sizes)
+def fit_list_embeddings(rows: DataFrame, seed: int = 42) -> dict[str, TokenVectors]:
+    """Fit the four list embeddings on rows whose titles have lost their stop words."""
+    return fit_embeddings(rows, {list_col: size for list_col, _, size in EMBEDDINGS}, seed=seed)
+
 
+def save_embeddings(embeddings: dict[str, TokenVectors], path: str) -> None:
+    """Write each list's token vectors below ``path``, named for the feature that they give."""
+    for list_col, out, _ in EMBEDDINGS:
+        embeddings[list_col].save(f"{path}/{out}")
 
-def fit_embeddings(rows: DataFrame, seed: int = 42, num_partitions: int = TRAINING_PARTITIONS) -> dict[str, Word2VecModel]:
-    """Fit the four list embeddings; the fits are independent, so they run as concurrent jobs."""
-    def fit(spec):
-        list_col, vec_col, size = spec
-        return vec_col, fit_embedding(rows, list_col, size, seed=seed, num_partitions=num_partitions)
 
-    with ThreadPoolExecutor(max_workers=len(EMBEDDINGS)) as pool:
-        return dict(pool.map(fit, EMBEDDINGS))
+def fit_feature_models(rows: DataFrame, seed: int = 42) -> FeatureModels:
+    """Fit the four embeddings and the scaler on ``rows`` (numeric films)."""
+    embeddings = fit_list_embeddings(remove_stop_words(rows, "title", "title_no_stop"), seed=seed)
+    return FeatureModels(embeddings, fit_min_max(rows, [c for c, _ in SCALED]))
 
 
 @dataclass
@@ -114,7 +107,7 @@ class Preparation:
 
 
 def prepare(extracted: DataFrame, fit_filter: F.Column | None = None, seed: int = 42,
-            num_partitions: int = TRAINING_PARTITIONS, keep: tuple[str, ...] = ()) -> Preparation:
+            keep: tuple[str, ...] = ()) -> Preparation:
     """Prepare features; models are fitted on the rows matching ``fit_filter`` (all rows if None).
 
     The extraction runs once: its rows are written to the shared folder, and
@@ -123,7 +116,7 @@ def prepare(extracted: DataFrame, fit_filter: F.Column | None = None, seed: int
     rows = staged(numeric_rows(extracted), "numeric-films")
     good = rows.where(_is_numeric())
     fit_rows = good if fit_filter is None else good.where(fit_filter)
-    models = fit_feature_models(fit_rows, seed=seed, num_partitions=num_partitions)
+    models = fit_feature_models(fit_rows, seed=seed)
     prepared = models.transform(good).select(*keep, *PREPARED_COLUMNS)
     quarantine = rows.where(~_is_numeric()).withColumn("reason", F.lit(QUARANTINE_REASON)).drop(
         "year", "duration_value"
@@ -173,13 +166,11 @@ def embed_token_lists(spark: SparkSession, data_dir: str, model_dir: str | None
     extracted = extract(load_catalog(spark, data_dir, with_holdout=False))
     lists = [name for name, _, _ in EMBEDDINGS]
     rows = staged(remove_stop_words(extracted, "title", "title_no_stop").select("id", *lists), "token-lists")
-    models = fit_embeddings(rows, seed=seed)
+    embeddings = fit_list_embeddings(rows, seed=seed)
+    save_embeddings(embeddings, model_dir or fresh_path(spark, "embeddings"))
     out = rows
     for list_col, vec_col, _ in EMBEDDINGS:
-        out = embed(out, models[vec_col], list_col, vec_col)
-    model_dir = model_dir or fresh_path(spark, "embeddings")
-    for name, model in models.items():
-        model.write().save(f"{model_dir}/{name}")
+        out = embed(out, embeddings[list_col], list_col, vec_col)
     return out.select("id", *[vec for _, vec, _ in EMBEDDINGS])
 
 

@@ -10,23 +10,16 @@ from cinemetric.operators import embedding
 from cinemetric.plans import preparation
 
 
-def test_embedding_paths_agree_and_follow_the_mean_law(spark):
+def test_row_vectors_follow_the_mean_law(spark):
     rows = [(["a", "b"],), (["a"],), (["b"],), ([],), (["a", "zz"],), (["", "a"],), ([""],), (["b", "a"],)]
     df = spark.createDataFrame(rows, "toks array<string>")
-    fit_rows = df.where(~F.array_contains("toks", "zz"))
-    model = embedding.fit_embedding(fit_rows, "toks", 4, num_partitions=2)
-    small = embedding.embed(df, model, "toks", "vec")
-    large = embedding.embed(df, model, "toks", "vec", broadcast_limit=0)
-    a = {tuple(r.toks): r.vec for r in small.collect()}
-    b = {tuple(r.toks): r.vec for r in large.collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert np.allclose(a[k], b[k], atol=1e-12)
-        assert len(a[k]) == 4
-    assert np.allclose(a[()], [0, 0, 0, 0])
-    assert np.allclose(a[("a", "b")], (np.array(a[("a",)]) + np.array(a[("b",)])) / 2)
-    assert np.allclose(a[("a", "zz")], np.array(a[("a",)]) / 2)
-    assert np.allclose(a[("a", "b")], a[("b", "a")])
+    vectors = embedding.fit_embeddings(df.where(~F.array_contains("toks", "zz")), {"toks": 4})["toks"]
+    found = {tuple(r.toks): r.vec for r in embedding.embed(df, vectors, "toks", "vec").collect()}
+    assert all(len(v) == 4 for v in found.values()) and len(found) == len(rows)
+    assert np.allclose(found[()], [0, 0, 0, 0])
+    assert np.allclose(found[("a", "b")], (np.array(found[("a",)]) + np.array(found[("b",)])) / 2)
+    assert np.allclose(found[("a", "zz")], np.array(found[("a",)]) / 2)
+    assert found[("a", "b")] == found[("b", "a")]
 
 
 def test_prepare_features_schema_and_models(spark, small_dir, scratch):
@@ -61,15 +54,62 @@ def test_assembled_vector_layout(spark, small_dir):
     assert rows and all(len(r.features) == 22 for r in rows)
 
 
-def test_every_token_gets_a_vector(spark):
-    df = spark.createDataFrame([([f"t{i}", f"u{i}"],) for i in range(200)], "toks array<string>")
-    assert embedding.vocabulary_size(embedding.fit_embedding(df, "toks", 3)) == 400
+def dense_fit(lists, size, starts, rounds):
+    """The same training on whole matrices: expected skip-gram gradients over all tokens at once."""
+    tokens = sorted({t for tokens in lists for t in tokens})
+    at = {t: i for i, t in enumerate(tokens)}
+    near, share = np.zeros((len(tokens), len(tokens))), np.zeros(len(tokens))
+    for own in lists:
+        for i, token in enumerate(own):
+            share[at[token]] += 1
+            for j, other in enumerate(own):
+                if 0 < abs(i - j) <= 5:
+                    near[at[token], at[other]] += 6 - abs(i - j)
+    share /= share.sum()
+    total = near.sum(axis=1, keepdims=True)
+    near = np.divide(near, total, where=total > 0, out=np.zeros_like(near))
+    vectors, contexts = np.array([starts[t] for t in tokens]), np.zeros((len(tokens), size))
+    for _ in range(rounds):
+        surprise = 1 / (1 + np.exp(vectors @ contexts.T))
+        pushes = [share @ m / 2 + own @ (m.T * share @ m) / 4 for own, m in ((vectors, contexts), (contexts, vectors))]
+        steps = near * surprise @ contexts - pushes[0], near * surprise.T @ vectors - pushes[1]
+        vectors, contexts = (np.where(total > 0, m + 2 * step, m) for m, step in zip((vectors, contexts), steps))
+    return dict(zip(tokens, vectors))
 
 
-def test_small_fits_repeat_exactly(spark, small_dir):
+def fitted(df, sizes, **options):
+    return {name: {r.token: r.vector for r in v.table.collect()} for name, v in embedding.fit_embeddings(df, sizes, **options).items()}
+
+
+def test_training_equals_dense_matrices(spark):
+    draw = np.random.default_rng(2)
+    lists = [[f"t{i}" for i in draw.zipf(1.6, draw.integers(0, 9)) % 40] for _ in range(300)] + [["alone"], ["", "t1"]]
+    df = spark.createDataFrame([(tokens, tokens[:2]) for tokens in lists], "a array<string>, b array<string>")
+    starts, found = (fitted(df, {"a": 3, "b": 5}, rounds=rounds) for rounds in (0, 4))
+    for name, own, size in (("a", lists, 3), ("b", [tokens[:2] for tokens in lists], 5)):
+        expected = dense_fit(own, size, starts[name], 4)
+        assert found[name].keys() == expected.keys()
+        assert max(np.abs(np.array(found[name][t]) - expected[t]).max() for t in expected) < 1e-7
+    assert found["a"]["alone"] == starts["a"]["alone"]
+
+
+def test_tokens_with_common_neighbours_are_alike(spark):
+    draw = np.random.default_rng(3)
+    lists = [[f"g{group}_{i}" for i in draw.integers(0, 20, 4)] for group in (0, 1) for _ in range(400)]
+    vectors = fitted(spark.createDataFrame([(tokens,) for tokens in lists], "toks array<string>"), {"toks": 3})["toks"]
+    unit = {t: np.array(v) / np.linalg.norm(v) for t, v in vectors.items()}
+    centres = [np.mean([v for t, v in unit.items() if t.startswith(f"g{group}_")], axis=0) for group in (0, 1)]
+    assert all(v @ centres[int(t[1])] > v @ centres[1 - int(t[1])] for t, v in unit.items())
+
+
+def test_fits_repeat_exactly_on_any_partitioning(spark, small_dir):
     from cinemetric.plans.extraction import extracted_films
-    films = extracted_films(spark, small_dir).select("directors").persist()
-    first = {r.word: list(r.vector) for r in embedding.fit_embedding(films, "directors", 4).getVectors().collect()}
-    second = {r.word: list(r.vector) for r in embedding.fit_embedding(films, "directors", 4).getVectors().collect()}
-    assert first == second
-    films.unpersist()
+    films = extracted_films(spark, small_dir).select("directors", "title")
+    sizes = {"directors": 4, "title": 3}
+    assert fitted(films.repartition(1), sizes) == fitted(films.repartition(7), sizes)
+
+
+def test_odd_lists(spark):
+    df = spark.createDataFrame([(None,), ([],), ([None, "a"],), (["a", "a"],)], "toks array<string>")
+    assert fitted(df, {"toks": 2})["toks"].keys() == {"a"}
+    assert fitted(df.where("false"), {"toks": 2})["toks"] == {}
