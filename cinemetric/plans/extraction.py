@@ -55,15 +55,18 @@ def movies(basics: DataFrame) -> DataFrame:
     return basics.where(F.col("titleType") == F.lit(MOVIE_TYPE))
 
 
-def joined_films(catalog: Catalog) -> DataFrame:
-    """Movies joined to ratings and then crew on ``tconst``, every matching pair a row."""
+def joined_films(catalog: Catalog, rating_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Movies joined to ratings and then crew on ``tconst``, every matching pair a row.
+
+    ``rating_columns`` are further columns of the rating rows to carry along.
+    """
     basics = movies(catalog.basics).select(
         "tconst", "primaryTitle", "isAdult", "startYear", "runtimeMinutes", "genres"
     )
-    ratings = catalog.ratings.select("tconst", "averageRating")
+    ratings = catalog.ratings.select("tconst", "averageRating", *rating_columns)
     crew = catalog.crew.select("tconst", "directors", "writers")
     return basics.join(ratings, "tconst", "inner").join(crew, "tconst", "inner").select(
-        *JOINED_COLUMNS
+        *JOINED_COLUMNS, *rating_columns
     )
 
 
@@ -117,8 +120,8 @@ def parse_films(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_extracted(parsed: DataFrame) -> DataFrame:
-    """The extracted table's columns from :func:`parse_films` output."""
+def to_extracted(parsed: DataFrame, *extra: F.Column) -> DataFrame:
+    """The extracted table's columns, and ``extra`` ones, from :func:`parse_films` output."""
     return parsed.select(
         "id",
         "nb_words_title",
@@ -133,6 +136,7 @@ def to_extracted(parsed: DataFrame) -> DataFrame:
         cap_list("directors_list", DIRECTOR_CAP).alias("directors"),
         "nb_writers",
         cap_list("writers_list", WRITER_CAP).alias("writers"),
+        *extra,
     )
 
 
@@ -147,8 +151,8 @@ class Extraction:
     quarantine: DataFrame
 
 
-def extraction_frames(catalog: Catalog) -> Extraction:
-    joined = joined_films(catalog)
+def extraction_frames(catalog: Catalog, rating_columns: tuple[str, ...] = ()) -> Extraction:
+    joined = joined_films(catalog, rating_columns)
     complete = complete_films(joined)
     tagged = complete.withColumn("reason", problem_reason())
     parsed = parse_films(tagged.where(F.col("reason").isNull()).drop("reason"))

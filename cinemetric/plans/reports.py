@@ -138,6 +138,37 @@ FROM stats s JOIN modal m ON m.genre = s.genre
 """
 
 
+def genre_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of genres that occur together: films, mean rating, and its lift over the two genres' own means.
+
+    A film's pairs come from its own list, so no table is joined with itself; the
+    only joins look up the means of single genres.
+    """
+    films = extracted_films(spark, data_dir).select("ratings", F.array_sort(F.array_distinct("genres")).alias("genres"))
+    pairs = F.expr("flatten(transform(genres, (a, i) -> transform(slice(genres, i + 2, size(genres)), b -> struct(a AS genre_a, b AS genre_b))))")
+    together = films.select("ratings", F.explode(pairs).alias("pair")).groupBy("pair.genre_a", "pair.genre_b").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("ratings").alias("mean_rating"))
+    alone = films.select("ratings", F.explode("genres").alias("genre")).groupBy("genre").agg(F.avg("ratings").alias("mean"))
+    for side in ("a", "b"):
+        together = together.join(alone.select(F.col("genre").alias(f"genre_{side}"), F.col("mean").alias(f"mean_{side}")), f"genre_{side}")
+    expected = (F.col("mean_a") + F.col("mean_b")) / 2
+    return together.select(
+        "genre_a", "genre_b", "n", "mean_rating", expected.alias("expected_rating"),
+        F.round(F.col("mean_rating") - expected, 10).alias("lift"))
+
+
+GENRE_PAIR_LIFT_SQL = WITH_FILMS + """
+, member AS (SELECT row_id, ratings, unnest(list_distinct(genres)) AS genre
+             FROM (SELECT *, row_number() OVER () AS row_id FROM films)),
+alone AS (SELECT genre, avg(ratings) AS mean FROM member GROUP BY genre),
+pairs AS (SELECT a.genre AS genre_a, b.genre AS genre_b, count(*)::BIGINT AS n, avg(a.ratings) AS mean_rating
+          FROM member a JOIN member b ON b.row_id = a.row_id AND a.genre < b.genre GROUP BY 1, 2)
+SELECT genre_a, genre_b, n, mean_rating, (a.mean + b.mean) / 2 AS expected_rating,
+       round(mean_rating - (a.mean + b.mean) / 2, 10) AS lift
+FROM pairs JOIN alone a ON a.genre = genre_a JOIN alone b ON b.genre = genre_b
+"""
+
+
 def director_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per director (of the kept first four): films directed and their mean, min and max rating.
 

@@ -13,6 +13,7 @@ CASES = [
     ("rating_histogram_by_genre", reports.RATING_HISTOGRAM_BY_GENRE_SQL),
     ("modal_rating_bucket_by_genre", reports.MODAL_RATING_BUCKET_BY_GENRE_SQL),
     ("genre_rating_profile", reports.GENRE_RATING_PROFILE_SQL),
+    ("genre_pair_lift", reports.GENRE_PAIR_LIFT_SQL),
     ("director_rating_profile", reports.DIRECTOR_RATING_PROFILE_SQL),
     ("rating_trend_by_year", reports.RATING_TREND_BY_YEAR_SQL),
     ("top_films_per_genre", reports.TOP_FILMS_PER_GENRE_SQL),
