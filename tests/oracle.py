@@ -37,11 +37,20 @@ def normalise(rows, digits: int = 7) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def _close(a, b, digits: int) -> bool:
+    """Equality where floating-point values may differ by one unit of the last digit, so no rounding border splits them."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) < 1.5 * 10**-digits
+    return a == b
+
+
 def assert_matches_sql(df, data_dir: str, sql: str, digits: int = 7) -> None:
     cols, expected = duck_rows(data_dir, sql)
     assert list(df.columns) == cols, (df.columns, cols)
     got = normalise(df.collect(), digits)
     want = normalise(expected, digits)
     assert len(got) == len(want), (len(got), len(want))
-    mismatched = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatched = [(g, w) for g, w in zip(got, want) if not _close(g, w, digits)]
     assert not mismatched, mismatched[:5]
