@@ -35,14 +35,15 @@ TREE_SPEED = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval":
 POINT_WEIGHT = "n_rows"
 
 
-def pooled_points(rows: DataFrame, value: Column, features: str, label: str) -> DataFrame:
-    """One point per distinct ``value``: the value, the mean label and the number of rows as weight.
+def pooled_points(rows: DataFrame, value: Column, features: str, label: str, weight: str | None = None) -> DataFrame:
+    """One point per distinct ``value``: the value, the mean label and the total weight (the number of rows by default).
 
     A least-squares fit on these points equals the fit on all rows, as long as
     the model sees nothing but ``value``.
     """
+    own = F.col(weight) if weight else F.lit(1.0)
     return rows.groupBy(value.alias(features)).agg(
-        F.avg(label).alias(label), F.count(F.lit(1)).cast("double").alias(POINT_WEIGHT)
+        (F.sum(F.col(label) * own) / F.sum(own)).alias(label), F.sum(own).alias(POINT_WEIGHT)
     )
 
 
@@ -59,16 +60,17 @@ class Candidate:
     settings: list[dict]
     cost: int = 1  # relative fitting cost, used to start expensive fits first
     may_fail: bool = False  # whether some settings have no solution for some data
-    pool: Callable[[DataFrame, str, str], DataFrame] | None = None  # shrinks the rows without changing the fit
+    pool: Callable[[DataFrame, str, str, str | None], DataFrame] | None = None  # shrinks the rows without changing the fit
 
     def estimator(self, features: str, label: str, setting: dict) -> Estimator:
         est = self.make(features, label)
         return est.copy({est.getParam(k): v for k, v in setting.items()})
 
-    def fit(self, rows: DataFrame, features: str, label: str, setting: dict) -> Model:
-        """Fit one setting on ``rows``."""
-        points = self.pool(rows, features, label) if self.pool else rows
-        return self.estimator(features, label, setting).fit(points)
+    def fit(self, rows: DataFrame, features: str, label: str, setting: dict, weight: str | None = None) -> Model:
+        """Fit one setting on ``rows``, which count by the ``weight`` column if one is named."""
+        if self.pool:
+            return self.estimator(features, label, setting).fit(self.pool(rows, features, label, weight))
+        return self.estimator(features, label, setting | ({"weightCol": weight} if weight else {})).fit(rows)
 
 
 def describe(setting: dict) -> str:
@@ -116,7 +118,7 @@ def isotonic_regression(feature_index: int = 0) -> Candidate:
         "isotonic_regression",
         lambda f, y: IsotonicRegression(featuresCol=f, labelCol=y, weightCol=POINT_WEIGHT, featureIndex=feature_index),
         grid(isotonic=[True, False]),
-        pool=lambda rows, f, y: pooled_points(rows, vector_to_array(f)[feature_index], f, y),
+        pool=lambda rows, f, y, w: pooled_points(rows, vector_to_array(f)[feature_index], f, y, w),
     )
 
 

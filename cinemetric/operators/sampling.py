@@ -10,11 +10,14 @@ Different salts give independent splits (train/test, folds, validation).
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinemetric.sources.files import staged
+
 HASH_BUCKETS = 1 << 30
 SPLIT_SALT = "split"
 FOLD_SALT = "fold"
@@ -47,6 +50,22 @@ def holdout_flag(df: DataFrame, id_col: str, holdout_ids: DataFrame, holdout_key
     )
 
 
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``number``: 0, 1, 2, ... over all rows in the given order, which must leave no ties.
+
+    The sort is spread over range partitions.  Only the number of rows in each of
+    them passes through the driver.
+    """
+    placed = rows.orderBy(*order).withColumn("__place", F.monotonically_increasing_id())
+    placed = staged(placed.withColumn("__part", F.shiftright("__place", 33)), "sorted-rows")
+    sizes = sorted((r["__part"], r["count"]) for r in placed.groupBy("__part").count().collect())
+    starts = list(itertools.accumulate((n for _, n in sizes), initial=0))
+    offsets = placed.sparkSession.createDataFrame(
+        [(part, start) for (part, _), start in zip(sizes, starts)], "__part long, __start long")
+    within = F.col("__place").bitwiseAND((1 << 33) - 1)
+    return placed.join(F.broadcast(offsets), "__part").withColumn("number", F.col("__start") + within).drop("__part", "__place", "__start")
+
+
 def keep_ids(df: DataFrame, id_col: str, ids: DataFrame, key: str = "tconst") -> DataFrame:
     """Rows whose id is in ``ids`` (a semi join; rows never multiply)."""
     return df.join(ids.select(F.col(key).alias(id_col)), id_col, "left_semi")

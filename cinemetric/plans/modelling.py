@@ -143,11 +143,16 @@ def film_rows(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> Fil
     """Prepare and split the films in ``data_dir``; fits no rating model."""
     catalog = load_catalog(spark, data_dir)
     prep = prepare(extract(catalog))
-    stored = staged(modelling_rows(prep.prepared, catalog.holdout, seed), "modelling-rows")
+    return cached_rows(modelling_rows(prep.prepared, catalog.holdout, seed), prep.models)
+
+
+def cached_rows(rows: DataFrame, feature_models: FeatureModels | None = None) -> FilmRows:
+    """Write modelling rows to the shared folder and cache them, spread evenly, for the fits that reread them."""
+    stored = staged(rows, "modelling-rows")
     counts = {r.split: r["count"] for r in stored.groupBy("split").count().collect()}
     # Partitions are sized by rows and filled round-robin, so copies of one film cannot crowd one of them.
-    rows = stored.repartition(training_partitions(spark, sum(counts.values()))).persist(StorageLevel.MEMORY_AND_DISK)
-    return FilmRows(rows, counts.get("train", 0), counts.get("test", 0), prep.models)
+    spread = stored.repartition(training_partitions(rows.sparkSession, sum(counts.values()))).persist(StorageLevel.MEMORY_AND_DISK)
+    return FilmRows(spread, counts.get("train", 0), counts.get("test", 0), feature_models)
 
 
 def search(films: FilmRows, candidates: list[Candidate], parallelism: int = 8) -> dict[str, SearchResult]:
