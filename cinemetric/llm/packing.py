@@ -15,6 +15,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,11 +30,20 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Pieces of one length are ranked in groups of about this many, so that a frequent length is no single task's work.
 GROUP_ROWS = 50_000
 #: Entries of a worker's word cache; it starts afresh when full.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 600_000
 
 _ENDING = b".,!?;:"
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letters that byte-level vocabularies write bytes with: printable Latin-1 characters as they are, others from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return {byte: chr(0x100 + i) for i, byte in enumerate(sorted(set(range(256)) - printable))}
+
+
+_LETTERS = _byte_letters()
+
+
 class WordTokenizer:
     """Token ids of whole texts, from a tokenizer whose tokens never span white space.
 
@@ -48,6 +58,7 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.chunks: dict[bytes, bytes] = {}
 
     def _encode(self, chunks: list[bytes]) -> None:
@@ -56,16 +67,22 @@ class WordTokenizer:
             self.chunks[chunk] = np.array(found.ids, dtype="<u4").tobytes()
 
     def _learn(self, chunks: set[bytes]) -> None:
-        parts: dict[bytes, tuple[bytes, bytes]] = {}
+        others = []
         for chunk in chunks:
             word = chunk.rstrip(_ENDING)
             text = word.decode("utf-8", "replace")
-            if word and text.isalpha() and max(text) < "İ":
-                parts[chunk] = text.lower().encode(), chunk[len(word) :]
-        wanted = {p for pair in parts.values() for p in pair if p} | {c for c in chunks if c not in parts}
-        self._encode([c for c in wanted if c not in self.chunks])
-        for chunk, (word, ending) in parts.items():
+            if not (word and text.isalpha() and max(text) < "İ"):
+                others.append(chunk)
+                continue
+            # Letters alone are a single token to split, so the vocabulary's merges apply to them directly.
+            word, ending = text.lower().encode(), chunk[len(word) :]
+            if word not in self.chunks:
+                found = self.model.tokenize(word.decode("latin-1").translate(_LETTERS))
+                self.chunks[word] = np.array([token.id for token in found], dtype="<u4").tobytes()
+            if ending and ending not in self.chunks:
+                self._encode([ending])
             self.chunks[chunk] = self.chunks[word] + (self.chunks[ending] if ending else b"")
+        self._encode(others)
 
     def ids(self, text: bytes) -> bytes:
         """The ids of a whole text, as bytes."""
@@ -79,9 +96,15 @@ class WordTokenizer:
         return b"".join(map(self.chunks.__getitem__, chunks))
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, which thus share its word cache."""
+    return WordTokenizer(path)
+
+
 def _piece_maker(path: str, size: int, end: int) -> Callable[[Iterator[pd.Series]], Iterator[pd.Series]]:
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words, last = WordTokenizer(path), np.array([end], dtype="<u4").tobytes()
+        words, last = _tokenizer(path), np.array([end], dtype="<u4").tobytes()
         for texts in batches:
             found = []
             for text in texts:
