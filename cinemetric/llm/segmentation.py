@@ -11,21 +11,27 @@ from __future__ import annotations
 
 import heapq
 import os
-from collections.abc import Iterator
-from math import log
+from functools import lru_cache
+from math import inf, log
+from operator import itemgetter
+from struct import pack
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MODEL_FILE = "piece_bpe_32k.model"
 BEST = 2
 SPACE = "▁"
-#: Words whose segmentations a worker remembers; it starts afresh when full.
-CACHE_WORDS = 500_000
+#: Characters of the words whose segmentations a worker remembers; it starts afresh when full.
+CACHE_CHARACTERS = 6_000_000
+
+_WHOLE = itemgetter(0)
 
 Segmentation = tuple[float, list[int]]
+#: A word's best score, what its second-best segmentation loses, and all its best ones as (score, ids as little-endian 32-bit bytes).
+Known = tuple[float, float, list[tuple[float, bytes]]]
 
 
 class PieceLattice:
@@ -49,62 +55,98 @@ class PieceLattice:
         self.bytes = {int(n[3:5], 16): i for i, n in enumerate(self.names) if model.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.byte_score = -log(len(plain) + 1) - total - 5
-        self.longest = max(map(len, self.pieces))
-        self.words: dict[str, list[Segmentation]] = {}
+        #: Score and id by piece, and None for strings that only begin longer pieces.
+        self.starting = {name[:n]: self.pieces.get(name[:n]) for name in self.pieces for n in range(1, len(name) + 1)}
+        self.spellings = [bytes([self.byte_of[i]]) if i in self.byte_of else n.replace(SPACE, " ").encode() for i, n in enumerate(self.names)]
+        self.words: dict[str, Known] = {}
+        self.characters = 0
 
     def word(self, word: str) -> list[Segmentation]:
-        """The best segmentations of a word, whose first character may be the space mark."""
-        size, pieces = len(word), self.pieces
-        ending: list[list[tuple[int, float, list[int]]]] = [[] for _ in range(size + 1)]
+        """The best segmentations of a word, whose first character may be the space mark.
+
+        As estimates are exact, every path on the agenda is sure to end in a
+        segmentation of its estimated score, and no two in the same one.  The agenda
+        therefore never needs more paths than there are segmentations left to find.
+        """
+        size, known = len(word), self.starting.get
+        ending: list[list[tuple[int, tuple[float, int]]]] = [[] for _ in range(size + 1)]
         score = [0.0] + [-1e30] * size
-        for end in range(1, size + 1):
-            for start in range(max(0, end - self.longest), end):
-                known = pieces.get(word[start:end])
-                if known:
-                    ending[end].append((start, known[0], [known[1]]))
-                    score[end] = max(score[end], score[start] + known[0])
-            if not any(start == end - 1 for start, *_ in ending[end]):
-                spelled = [self.bytes[b] for b in word[end - 1].encode("utf-8", "replace")]
-                ending[end].append((end - 1, self.byte_score * len(spelled), spelled))
-                score[end] = max(score[end], score[end - 1] + ending[end][-1][1])
+        for start in range(size):
+            before = score[start]
+            if not known(word[start]):
+                piece = self.byte_score * len(word[start].encode("utf-8", "replace")), -1
+                ending[start + 1].append((start, piece))
+                score[start + 1] = max(score[start + 1], before + piece[0])
+            for end in range(start + 1, size + 1):
+                piece = known(word[start:end], 0)
+                if piece:
+                    ending[end].append((start, piece))
+                    whole = before + piece[0]
+                    if whole > score[end]:
+                        score[end] = whole
+                elif piece == 0:  # None only begins longer pieces
+                    break
         found: list[Segmentation] = []
-        agenda: list[tuple[float, int, int, float, tuple]] = [(-score[size], 0, size, 0.0, ())]
-        pushed = 0
-        while agenda and len(found) < self.best:
-            _, _, at, behind, path = heapq.heappop(agenda)
+        agenda: list[tuple[float, int, float, tuple]] = [(score[size], size, 0.0, ())]
+        room = self.best
+        while agenda:
+            whole, at, behind, path = agenda.pop(0)
             if not at:
-                ids: list[int] = []
-                while path:
-                    ids += path[0]
-                    path = path[1]
-                found.append((behind, ids))
+                found.append((whole, self._ids(word, path)))
+                room -= 1
                 continue
-            for start, own, spelled in ending[at]:
-                pushed += 1
-                heapq.heappush(agenda, (-(score[start] + own + behind), pushed, start, own + behind, (spelled, path)))
+            least = -inf
+            for start, piece in ending[at]:
+                tail = piece[0] + behind
+                whole = score[start] + tail
+                if whole > least:
+                    agenda.append((whole, start, tail, (piece[1], start, path)))
+                    if len(agenda) > 1:
+                        agenda.sort(key=_WHOLE, reverse=True)
+                        del agenda[room:]
+                        if len(agenda) == room:
+                            least = agenda[-1][0]
         return found
 
-    def encode(self, text: str | None) -> list[Segmentation]:
-        """The best segmentations of a whole text with their scores; an empty text has one, without pieces."""
-        if not text:
-            return [(0.0, [])]
-        words = text.split(" ")
-        if len(self.words) > CACHE_WORDS:
+    def _ids(self, word: str, path: tuple) -> list[int]:
+        ids = []
+        while path:
+            piece, start, path = path
+            ids += [piece] if piece >= 0 else [self.bytes[b] for b in word[start].encode("utf-8", "replace")]
+        return ids
+
+    def _known(self, word: str) -> Known:
+        if self.characters > CACHE_CHARACTERS:
             self.words.clear()
-        options = []
-        for word in words:
-            known = self.words.get(word)
-            if known is None:
-                known = self.words[word] = self._spelled(word)
-            options.append(known)
-        best = sum(o[0][0] for o in options)
-        losses = np.array([o[0][0] - o[1][0] if len(o) > 1 else np.inf for o in options])
-        closest = np.argsort(losses, kind="stable")[: self.best - 1]
+            self.characters = 0
+        self.characters += len(word) + 10
+        found = self._spelled(word)
+        loss = found[0][0] - found[1][0] if len(found) > 1 else inf
+        known = self.words[word] = found[0][0], loss, [(score, pack(f"<{len(ids)}i", *ids)) for score, ids in found]
+        return known
+
+    def encode(self, text: str | None) -> list[tuple[float, bytes]]:
+        """The best segmentations of a whole text: scores, and ids as bytes.  An empty text has one, without pieces."""
+        if not text:
+            return [(0.0, b"")]
+        words = self.words
+        options = [words.get(word) or self._known(word) for word in text.split(" ")]
+        best = sum([o[0] for o in options])
+        first = [o[2][0][1] for o in options]
+        closest = heapq.nsmallest(self.best - 1, range(len(options)), key=[o[1] for o in options].__getitem__)
         combined: list[tuple[float, dict[int, int]]] = [(0.0, {})]
-        for i in map(int, closest):
-            choices = [(loss + options[i][0][0] - o[0], {**picked, i: rank}) for loss, picked in combined for rank, o in enumerate(options[i])]
+        for i in closest:
+            choices = [(loss + options[i][0] - o[0], {**picked, i: rank}) for loss, picked in combined for rank, o in enumerate(options[i][2])]
             combined = sorted(choices, key=lambda c: c[0])[: self.best]
-        return [(best - loss, [p for i, o in enumerate(options) for p in o[picked.get(i, 0)][1]]) for loss, picked in combined]
+        found = []
+        for loss, picked in combined:
+            changed = {i: first[i] for i in picked}
+            for i, rank in picked.items():
+                first[i] = options[i][2][rank][1]
+            found.append((best - loss, b"".join(first)))
+            for i, ids in changed.items():
+                first[i] = ids
+        return found
 
     def _spelled(self, word: str) -> list[Segmentation]:
         """Segment a word behind its space; a space mark inside the text itself is spelled as bytes."""
@@ -115,10 +157,15 @@ class PieceLattice:
         ids = [p for i, (_, own) in enumerate(parts) for p in (mark if i else []) + own]
         return [(sum(s for s, _ in parts) + self.byte_score * len(mark) * (len(parts) - 1), ids)]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that was encoded."""
-        spelled = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.names[i].replace(SPACE, " ").encode() for i in ids)
-        return spelled.decode("utf-8", "replace")[1:]
+    def decode(self, ids: bytes) -> bytes:
+        """The UTF-8 bytes of the text that was encoded."""
+        return b"".join(map(self.spellings.__getitem__, np.frombuffer(ids, dtype="<i4").tolist()))[1:]
+
+
+@lru_cache(maxsize=2)
+def _lattice(path: str, best: int) -> PieceLattice:
+    """One lattice for all tasks of a worker process, which thus share its words."""
+    return PieceLattice(path, best)
 
 
 def segment(docs: DataFrame, model_path: str, text_col: str = "text", best: int = BEST) -> DataFrame:
@@ -127,14 +174,22 @@ def segment(docs: DataFrame, model_path: str, text_col: str = "text", best: int
     Segmentations are (score, ids), the best first.  Null counts as empty.
     """
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        lattice = PieceLattice(model_path, best)
-        for texts in batches:
-            found = [lattice.encode(t) for t in texts]
-            exact = [lattice.decode(f[0][1]) == (t or "") for f, t in zip(found, texts, strict=True)]
-            yield pd.DataFrame({"segmentations": found, "exact": exact})
-
-    made = F.pandas_udf(encode, "segmentations array<struct<score:double,ids:array<int>>>, exact boolean")
+    def encode(texts: pa.Array) -> pa.Array:
+        lattice = _lattice(model_path, best)
+        counts, scores, sizes, parts, exact = [0], [], [0], [], []
+        for text in texts.to_pylist():
+            found = lattice.encode(text)
+            counts.append(counts[-1] + len(found))
+            for score, ids in found:
+                scores.append(score)
+                sizes.append(sizes[-1] + len(ids) // 4)
+                parts.append(ids)
+            exact.append(lattice.decode(found[0][1]) == (text or "").encode())
+        ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(b"".join(parts), dtype="<i4")))
+        each = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), ids], ["score", "ids"])
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(counts, pa.int32()), each), pa.array(exact)], ["segmentations", "exact"])
+
+    made = F.arrow_udf(encode, "segmentations array<struct<score:double,ids:array<int>>>, exact boolean")
     return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), made(text_col).alias("s")).select("row", "s.*")
 
 

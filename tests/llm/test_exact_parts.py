@@ -66,6 +66,14 @@ def test_segmentations_equal_enumeration(word):
     assert np.allclose([score for score, _ in lattice.word(SPACE + word)], sorted(all_scores(SPACE + word), reverse=True)[:5])
 
 
+@pytest.mark.parametrize("text", ["", " ", "two  spaces ", "▁ mark a▁b", "naïve \x00 \U0001f600 word word", "b" * 100_000, "ab" * 3_000 + " " + "z" * 5_000])
+def test_segmentations_decode_to_the_text(text):
+    lattice = PieceLattice(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    found = lattice.encode(text)
+    assert all(lattice.decode(ids) == text.encode() for _, ids in found)
+    assert [score for score, _ in found] == sorted((score for score, _ in found), reverse=True)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_plan_fills_sequences_without_gaps(seed):
     random = np.random.default_rng(seed)
