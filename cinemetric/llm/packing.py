@@ -11,6 +11,7 @@ finds its slot from its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -32,7 +33,7 @@ GROUP_ROWS = 50_000
 #: Entries of a worker's word cache; it starts afresh when full.
 CACHE_WORDS = 600_000
 
-_ENDING = b".,!?;:"
+_ENDING = ".,!?;:"
 
 
 def _byte_letters() -> dict[int, str]:
@@ -48,9 +49,8 @@ class WordTokenizer:
     """Token ids of whole texts, from a tokenizer whose tokens never span white space.
 
     Each distinct white-space-separated chunk is tokenised once and its ids are
-    kept as bytes (little-endian, 32 bits each).  Latin chunks share entries
-    between capitalised and punctuated forms, which this tokenizer, being
-    caseless and splitting words from punctuation, encodes alike.
+    kept as bytes (little-endian, 32 bits each).  The tokenizer is caseless and
+    splits words from punctuation, so Latin words skip its general rules.
     """
 
     def __init__(self, path: str):
@@ -61,39 +61,39 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         self.chunks: dict[bytes, bytes] = {}
 
-    def _encode(self, chunks: list[bytes]) -> None:
-        texts = [c.decode("utf-8", "replace") for c in chunks]
-        for chunk, found in zip(chunks, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self.chunks[chunk] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def _learn(self, chunks: set[bytes]) -> None:
-        others = []
-        for chunk in chunks:
-            word = chunk.rstrip(_ENDING)
-            text = word.decode("utf-8", "replace")
-            if not (word and text.isalpha() and max(text) < "İ"):
-                others.append(chunk)
-                continue
-            # Letters alone are a single token to split, so the vocabulary's merges apply to them directly.
-            word, ending = text.lower().encode(), chunk[len(word) :]
-            if word not in self.chunks:
-                found = self.model.tokenize(word.decode("latin-1").translate(_LETTERS))
-                self.chunks[word] = np.array([token.id for token in found], dtype="<u4").tobytes()
-            if ending and ending not in self.chunks:
-                self._encode([ending])
-            self.chunks[chunk] = self.chunks[word] + (self.chunks[ending] if ending else b"")
-        self._encode(others)
+    def _word(self, word: str) -> bytes:
+        """Ids of letters alone: they are one token to split, so the vocabulary's merges apply to them directly."""
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(_LETTERS)
+        found = [token.id for token in self.model.tokenize(letters)]
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def _learn(self, chunk: bytes) -> bytes:
+        """Ids of a chunk of text without white space, which are kept."""
+        text = chunk.decode("utf-8", "replace")
+        word = text.rstrip(_ENDING)
+        if word.isalpha() and (word.isascii() or max(word) < "İ"):
+            ids = self._word(word.lower())
+            if len(word) < len(text):
+                ending = text[len(word) :].encode()
+                ids += self.chunks.get(ending) or self._learn(ending)
+        else:
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self.chunks[chunk] = ids
+        return ids
 
     def ids(self, text: bytes) -> bytes:
         """The ids of a whole text, as bytes."""
         chunks = text.split()
-        new = {c for c in set(chunks) if c not in self.chunks}
-        if new:
+        known = list(map(self.chunks.get, chunks))
+        if None in known:
             if len(self.chunks) > CACHE_WORDS:
                 self.chunks.clear()
-                new = set(chunks)
-            self._learn(new)
-        return b"".join(map(self.chunks.__getitem__, chunks))
+            for i, ids in enumerate(known):
+                if ids is None:
+                    chunk = chunks[i]
+                    known[i] = self.chunks.get(chunk) or self._learn(chunk)
+        return b"".join(known)
 
 
 @lru_cache(maxsize=2)
