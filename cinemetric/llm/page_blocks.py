@@ -15,7 +15,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var".split()
 )
 #: Elements whose content is never page text.
-UNSEEN = frozenset("script style noscript template svg math iframe object canvas audio video select textarea head title button form dialog".split())
+UNSEEN = frozenset("script style noscript template svg math iframe object canvas audio video select textarea head title button fieldset dialog".split())
 #: Elements whose content runs to their end tag, whatever it looks like.
 RAW = frozenset("script style textarea title iframe noscript".split())
 #: Elements and roles around a page's own text.
@@ -26,22 +26,30 @@ SURROUNDING_NAMES = frozenset(
     "topbar cookie cookies consent gdpr notice popup modal overlay comment comments disqus replies respond share sharing social related recommended newsletter "
     "subscribe signup login searchbox widget toolbar pagination pager copyright".split()
 )
+#: Words that turn a name into a statement about the page, as in "no-sidebar" or "comments-open".
+STATES = frozenset("no not has with without open opened closed on off enabled disabled layout page".split())
 #: Elements that hold the page's main text.
 MAIN = frozenset(["article", "main"])
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S)
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+# A quote opens a value only behind an equals sign, as in browsers; a stray one is part of the tag.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)""", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_UNDISPLAYED = re.compile(r"display\s*:\s*none", re.I)
 _WORDS = re.compile(r"[a-z]+")
 
 
 @dataclass
 class Node:
-    """An open element: its tag, the hash of its path from the root, and what is known of its content."""
+    """An open element: its tag, the hash of its path from the root, and what is known of its content.
+
+    ``noise`` elements aren't page text.  Those that only their names call so are
+    ``doubtful``: a main part inside them is page text after all.
+    """
 
     tag: str
     path: int
     noise: bool = False
+    doubtful: bool = False
     main: bool = False
     children: list[str] = field(default_factory=list)
 
@@ -62,18 +70,33 @@ def name_hash(name: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def _opened(parent: Node, tag: str, attributes: str) -> Node:
-    names = {k.lower(): (a or b or c).lower() for k, a, b, c in _NAMES.findall(attributes)} if "=" in attributes else {}
-    words = set(_WORDS.findall(f"{names.get('class', '')} {names.get('id', '')}"))
-    role = names.get("role", "")
-    header = (tag == "header" or "header" in words) and not parent.main
-    noise = parent.noise or header or tag in UNSEEN or tag in SURROUNDINGS or role in SURROUNDINGS or bool(words & SURROUNDING_NAMES)
-    noise = noise or bool(attributes and _HIDDEN.search(attributes))
-    if tag in INLINE:
-        return Node(tag, parent.path, noise, parent.main, parent.children)
-    label = f"{tag}.{names.get('class', '')}{' role=main' if role == 'main' else ''}"
+def _names_surroundings(names: str) -> bool:
+    """Whether one of an element's class names or its id names a part around the main text."""
+    words = [set(_WORDS.findall(name)) for name in names.split()]
+    return any(own & SURROUNDING_NAMES and not own & STATES for own in words)
+
+
+def _opened(parent: Node, tag: str, attributes: str, main_seen: bool) -> Node:
+    values = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes else {}
+    hidden = "hidden" in values or values.get("aria-hidden", "").lower() == "true" or bool(_UNDISPLAYED.search(values.get("style", "")))
+    sure = (parent.noise and not parent.doubtful) or hidden or tag in UNSEEN
+    if tag in INLINE:  # part of a sentence, whatever its name
+        return Node(tag, parent.path, parent.noise or sure, parent.doubtful and not sure, parent.main, parent.children)
+    style, role = values.get("class", "").lower(), values.get("role", "").lower()
+    named = _names_surroundings(f"{style} {values.get('id', '').lower()}")
+    main = tag in MAIN or role == "main"
+    sure = sure or tag in SURROUNDINGS or role in SURROUNDINGS or (tag == "header" and not parent.main)
+    if tag in ("html", "body"):
+        doubtful = False
+    elif main:
+        # A reader's comment may be an article too, but not the page's first, and it is named as one.
+        doubtful = parent.doubtful if main_seen else parent.doubtful and named
+        doubtful = doubtful or (named and parent.main)
+    else:
+        doubtful = parent.doubtful or named or ("header" in style.split() and not parent.main) or (tag == "form" and parent.tag != "body")
+    label = f"{tag}.{style}{' role=main' if role == 'main' else ''}"
     parent.children.append(label)
-    return Node(tag, name_hash(f"{parent.path}>{label}"), noise, parent.main or tag in MAIN or role == "main")
+    return Node(tag, name_hash(f"{parent.path}>{label}"), sure or doubtful, doubtful and not sure, parent.main or main)
 
 
 def page_blocks(html: str | None) -> tuple[list[Block], dict[int, int]]:
@@ -87,6 +110,7 @@ def page_blocks(html: str | None) -> tuple[list[Block], dict[int, int]]:
     blocks: list[Block] = []
     styles: dict[int, int] = {}
     pieces: list[str] = []
+    main_seen = False
 
     def finish_block() -> None:
         node = next(n for n in reversed(stack) if n.tag not in INLINE)
@@ -133,7 +157,8 @@ def page_blocks(html: str | None) -> tuple[list[Block], dict[int, int]]:
                     if stack[i].tag not in INLINE:
                         break
                 finish_block()
-            node = _opened(stack[-1], tag, attributes)
+            node = _opened(stack[-1], tag, attributes, main_seen)
+            main_seen = main_seen or (node.main and not node.noise)
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(html, at)
                 at = end.end() if end else len(html)

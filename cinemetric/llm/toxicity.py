@@ -35,7 +35,8 @@ REJECT_FROM = 0.3
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti usted ustedes vosotros".split())
 
 _WORD = re.compile(r"\w+")
-_DISGUISED = re.compile(r"[^\W\d_]+(?:[0-9@$!*.\-_]+[^\W\d_]+)+")
+# Starts at a word's first letter and never gives letters back, so long texts without a break take linear time.
+_DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:[0-9@$!*.\-_]++[^\W\d_]++)++")
 _PLAIN = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "*": None, ".": None, "-": None, "_": None})
 _CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 _MARKS = re.compile(r"[!?*#$%&@]")
@@ -55,7 +56,10 @@ def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
     if hits:
         second = np.array([i for i, w in enumerate(words) if w in SECOND_PERSON])
         if len(second):
-            near = float(sum(1 / (1 + np.abs(second - i).min()) for i, _ in hits))
+            places = np.array([i for i, _ in hits])
+            after = np.searchsorted(second, places)
+            nearest = np.minimum(np.abs(second[np.maximum(after - 1, 0)] - places), np.abs(second[np.minimum(after, len(second) - 1)] - places))
+            near = float((1 / (1 + nearest)).sum())
     disguised = _DISGUISED.findall(lowered)
     hidden = sum(w.translate(_PLAIN) in lexicon for w in disguised)
     size = max(1, len(text))

@@ -12,12 +12,13 @@ import pytest
 from cinemetric.llm.keyword_search import build_index, search
 from cinemetric.llm.language import fit_document_languages, identify
 from cinemetric.llm.near_duplicates import near_duplicate_groups
+from cinemetric.llm.page_blocks import page_blocks
 from cinemetric.llm.packing import pack_documents, tokenizer_file
 from cinemetric.llm.quality import fit_quality_rules, keep_expression, with_counts
 from cinemetric.llm.secret_scan import mask_secrets, secret_spans
 from cinemetric.llm.segmentation import MODEL_FILE, segment
 from cinemetric.llm.site_style import extract_main_text
-from cinemetric.llm.toxicity import fit_toxicity
+from cinemetric.llm.toxicity import fit_toxicity, text_features
 from cinemetric.llm.url_filter import host_words, judge_urls, path_words
 
 PROSE = "The quick brown fox jumps over the lazy dog while seven wise owls watch from an old oak tree"
@@ -168,3 +169,25 @@ def test_host_names_are_split_by_words_seen_elsewhere(spark):
     found = host_words(urls.select("host"), path_words(urls)).collect()
     assert {r.word for r in found if r.host == "gartenzwerge.test"} == {"garten", "zwerge", "test"}
     assert {r.word for r in found if r.host == "bestcasino.test"} == {"best", "casino", "test"}
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<body class="single no-sidebar"><article class="post comments-open"><p>One</p></article></body>', "One"),
+    ('<article data-title="The hidden door"><p>One</p></article>', "One"),
+    ('<body><form action="/"><input name="q"><label>Two <b>words</b></label><p>One</p><fieldset><label>Mail</label></fieldset></form></body>', "Two words\nOne"),
+    ('<div class="sidebar"><main><p>One</p></main></div><div class="sidebar"><p>Two</p></div>', "One"),
+    ('<p class="a"">Hello', "Hello"),
+    ('<article><p>Please <a class="share" href="x">share this</a> text</p><form><p>Send</p></form></article>', "Please share this text"),
+    ('<article><p>One</p></article><section id="comments"><article class="comment"><p>Nice</p></article></section>', "One"),
+    ('<article><p>One</p><article class="comment"><p>Nice</p></article></article><div class="related"><article><p>More</p></article></div>', "One"),
+    ('<p hidden>No</p><p style="display: none">No</p><p aria-hidden=true>No</p><nav><main>No</main></nav><p>Yes</p>', "Yes"),
+])
+def test_page_markup(html, text):
+    assert "\n".join(block.text for block in page_blocks(html)[0]) == text
+
+
+def test_long_words_and_many_hits_take_linear_time():
+    """Made-up texts: a million letters without a break, and as many hits as pronouns."""
+    assert text_features("a" * 1_000_000, {"bad": 1.0})[8] == 0
+    found = text_features("bad you " * 100_000 + "b4d", {"bad": 1.0})
+    assert found[5] == 50_000 and found[8:] == [1 / 200_001, 1.0]
