@@ -21,8 +21,8 @@ PADDED_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 FOUR_DIGITS_PATTERN = r"^[0-9]{4}\z"
 DIGITS_PATTERN = r"^[0-9]+\z"
 FLAG_VALUES = ("0", "1")
-# A delimited list with an empty token (leading, trailing or doubled comma) or any white space.
-BAD_LIST_PATTERN = r"(^,)|(,\z)|(,,)|\s"
+# A delimited list with an empty token (leading, trailing or doubled comma) or any white space, no-break spaces included.
+BAD_LIST_PATTERN = r"(^,)|(,\z)|(,,)|[\s\p{Z}\x{85}]"
 # A list whose every token is a person key: "nm" followed by digits.
 PERSON_LIST_PATTERN = r"^nm[0-9]+(,nm[0-9]+)*\z"
 

@@ -66,11 +66,6 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
     return placed.join(F.broadcast(offsets), "__part").withColumn("number", F.col("__start") + within).drop("__part", "__place", "__start")
 
 
-def keep_ids(df: DataFrame, id_col: str, ids: DataFrame, key: str = "tconst") -> DataFrame:
-    """Rows whose id is in ``ids`` (a semi join; rows never multiply)."""
-    return df.join(ids.select(F.col(key).alias(id_col)), id_col, "left_semi")
-
-
 def exclude_ids(df: DataFrame, id_col: str, ids: DataFrame, key: str = "tconst") -> DataFrame:
     """Rows whose id is not in ``ids``; a null id is dropped, as with ``NOT IN``."""
     return df.where(F.col(id_col).isNotNull()).join(

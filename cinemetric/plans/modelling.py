@@ -29,6 +29,7 @@ from cinemetric.operators.profiling import exact_median
 from cinemetric.operators.features import ASSEMBLER_ORDER, TABLE_ORDER, feature_array, feature_vector
 from cinemetric.operators.sampling import VALIDATION_SALT, fold_of, uniform_from_key
 from cinemetric.operators.regression import Candidate
+from cinemetric.operators.relational import sort_limit
 from cinemetric.operators.tuning import SearchResult, cross_validate, refit, refit_all, validation_split
 from cinemetric.plans.baselines import CONSTANTS, RANDOM_RANGE, RANDOM_SEED
 from cinemetric.plans.preparation import FeatureModels, prepare
@@ -187,6 +188,12 @@ def comparison_summary(comp: Comparison) -> DataFrame:
     )
 
 
+def best_model(comp: Comparison) -> str:
+    """The model with the lowest test error."""
+    errors = grouped_metrics(comp.predictions(comp.films.test), "model", LABEL, "prediction")
+    return sort_limit(errors, ["rmse"], 1, tie_break=["model"]).first().model
+
+
 def compare_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Tune and compare the five models, and keep them in ``model_dir``; see :func:`comparison_summary`."""
     with film_rows(spark, data_dir) as films:
@@ -340,10 +347,7 @@ def export_test_predictions_csv(spark: SparkSession, data_dir: str, path: str |
 def export_best_predictions(comp: Comparison, path: str) -> DataFrame:
     """Write the test labels and predictions of the model with the lowest test RMSE to ``path``, and read them back."""
     scored = comp.predictions(comp.films.test)
-    best = (
-        grouped_metrics(scored, "model", LABEL, "prediction").orderBy("rmse", "model").select("model").first()[0]
-    )
-    export_csv(scored.where(F.col("model") == best).select(LABEL, "prediction"), path)
+    export_csv(scored.where(F.col("model") == best_model(comp)).select(LABEL, "prediction"), path)
     return read_exported_csv(scored.sparkSession, path, EXPORT_SCHEMA)
 
 

@@ -71,8 +71,10 @@ def correlation_matrix(df: DataFrame, variables) -> DataFrame:
     variables = list(variables)
     packed = df.select(scalar_vector(variables, "__v"))
     matrix = Correlation.corr(packed, "__v", "pearson").first()[0].toArray()
+    # The diagonal is 1 by definition, so a variable without variance has to be found by its range.
+    varies = df.agg(*[(F.min(v) < F.max(v)).alias(v) for v in variables]).first()
     data = [
-        (a, b, float(matrix[i][j]))
+        (a, b, float(matrix[i][j]) if varies[a] and varies[b] else float("nan"))
         for i, a in enumerate(variables)
         for j, b in enumerate(variables)
     ]

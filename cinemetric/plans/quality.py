@@ -183,7 +183,7 @@ def validate_raw_titles(spark: SparkSession, data_dir: str, quarantine_path: str
 
 
 _TYPES_SQL = ", ".join(f"'{t}'" for t in checks.TITLE_TYPES)
-_WS = "[ \\t\\n\\v\\f\\r]"
+_WS = "[\\s\\v\\p{Z}\\x{85}]"
 
 
 def _list_reason_sql(c: str, people: bool) -> str:

@@ -22,6 +22,7 @@ from cinemetric.plans.extraction import (
     extracted_films,
 )
 from cinemetric.sources.catalog import load_catalog
+from cinemetric.sources.files import staged
 
 EDGES = prof.RATING_EDGES
 TOP_FILMS = 10
@@ -333,7 +334,7 @@ FROM (SELECT len({_NO_STOP_SQL}) AS l FROM films)
 
 def median_title_length_and_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """True medians of title length after stop-word removal and of the rating."""
-    films = _films_with_titles(spark, data_dir)
+    films = staged(_films_with_titles(spark, data_dir).select("title_no_stop", "ratings"), "title-lengths")
     return prof.medians(
         films, {"median_title_length": F.size("title_no_stop"), "median_rating": "ratings"}
     )

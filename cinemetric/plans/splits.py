@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.operators.sampling import assign_split, holdout_flag
@@ -12,9 +12,11 @@ from cinemetric.sources.catalog import load_catalog
 
 TRAIN_FRACTION = 0.7
 SPLIT_SEED = 42
-# The split hashes a row's film key, its rating and its number among the rows that share both,
+# The split hashes a row's film key, its rating and its number among equal rows,
 # so every row falls independently and a rerun on other partitions gives the same split.
 SPLIT_KEY = ("id", "ratings", "copy")
+# Equal rows are written out again by so many at a time.
+COPY_BLOCK = 100_000
 
 
 def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +33,17 @@ SELECT f.id, h.note, f.ratings, f.startYear FROM films f JOIN holdout_titles h O
 
 
 def numbered_copies(films: DataFrame) -> DataFrame:
-    """Add ``copy``: 1, 2, ... among the rows that share a film key and a rating."""
-    same = Window.partitionBy("id", "ratings").orderBy(F.xxhash64(*films.columns))
-    return films.withColumn("copy", F.row_number().over(same))
+    """Add ``copy``: 1, 2, ... among equal rows.
+
+    Equal rows are counted, which combines them before the shuffle, and then
+    written out again in blocks that are spread over the tasks.  A film that makes
+    up a large part of all rows is thus no single task's work.
+    """
+    counted = films.groupBy(*films.columns).agg(F.count(F.lit(1)).alias("__n"))
+    first = F.explode(F.sequence(F.lit(1), F.col("__n"), F.lit(COPY_BLOCK))).alias("__first")
+    blocks = counted.select("*", first).repartition("id", "__first")
+    last = F.least(F.col("__first") + (COPY_BLOCK - 1), F.col("__n"))
+    return blocks.select(*films.columns, F.explode(F.sequence("__first", last).cast("array<int>")).alias("copy"))
 
 
 def with_split(films: DataFrame, holdout: DataFrame, train_fraction: float = TRAIN_FRACTION,

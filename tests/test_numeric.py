@@ -109,3 +109,18 @@ def test_director_experience_counts_earlier_years_only(spark):
     )
     got = sorted((r.director, r.year, r.earlier_films) for r in careers.director_experience(films).collect())
     assert got == [("d1", 2000.0, 0)] * 3 + [("d1", 2001.0, 2), ("d2", 2003.0, 1)]
+
+
+def test_constant_variables_have_no_correlation(spark):
+    rows = spark.createDataFrame([(1.0, 3.0, 5.0), (2.0, 1.0, 5.0), (4.0, 0.0, 5.0)], "a double, b double, same double")
+    found = {(r.a, r.b): r.r for r in numeric.correlation_matrix(rows, ["a", "b", "same"]).collect()}
+    assert all((found[a, b] != found[a, b]) == ("same" in (a, b)) for a, b in found)
+    assert found["a", "a"] == 1.0 and found["a", "b"] == found["b", "a"] < 0
+
+
+def test_copies_are_numbered_in_blocks(spark, monkeypatch):
+    from cinemetric.plans import splits
+    monkeypatch.setattr(splits, "COPY_BLOCK", 4)
+    rows = spark.createDataFrame([("a", 1.0)] * 11 + [("a", 2.0)] + [("b", None)] * 4, "id string, ratings double")
+    found = sorted(map(tuple, splits.numbered_copies(rows).collect()), key=str)
+    assert found == sorted([("a", 1.0, i) for i in range(1, 12)] + [("a", 2.0, 1)] + [("b", None, i) for i in range(1, 5)], key=str)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinemetric.plans import quality
 from tests.oracle import assert_matches_sql
@@ -85,3 +86,10 @@ def test_tsv_quoting_on_swallows_an_unclosed_quote(spark, scratch):
     assert len(swallowed) == 1 and swallowed[0].c is None
     plain = {r.a: r for r in read_tsv(spark, f"{scratch}/t", schema).collect()}
     assert plain['"open quote'].b == "x" and plain['"open quote'].c == "y"
+
+
+def test_any_white_space_makes_a_bad_list(spark):
+    from cinemetric.functions.checks import BAD_LIST_PATTERN
+    lists = ["Drama,War", "Drama, War", "Drama,\u00a0War", "Drama\u3000", "a\u2009b", "a\u0085", "\tDrama"]
+    found = spark.createDataFrame([(x,) for x in lists], "x string").where(F.col("x").rlike(BAD_LIST_PATTERN)).count()
+    assert found == len(lists) - 1

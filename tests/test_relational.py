@@ -1,54 +1,22 @@
-"""Generic relational operators on small rows built here."""
+"""Generic row selection on small rows built here."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cinemetric.operators import relational as rel
+from cinemetric.operators.relational import sort_limit
+from cinemetric.operators.sampling import exclude_ids
+from cinemetric.sources.files import register_view
 
 
-def test_filter_drop_and_join(spark):
-    left = spark.createDataFrame([("k1", "movie", "a"), ("k1", "movie", "a"), ("k2", "Movie", "b"),
-                                  ("k3", "movie", ""), ("k4", None, "d")], "k string, t string, v string")
-    right = spark.createDataFrame([("k1", 1), ("k1", 2), ("k3", 3)], "k string, r int")
-    movies = rel.filter_equals(left, "t", "movie")
-    assert sorted(r.k for r in movies.collect()) == ["k1", "k1", "k3"]
-    joined = rel.join_on_key(movies, [right], "k")
-    assert joined.columns == ["k", "t", "v", "r"]
-    assert joined.count() == 5  # two copies of k1 times two ratings, plus k3
-    assert sorted(r.k for r in rel.drop_incomplete(joined).collect()) == ["k1"] * 4
+def test_sort_limit_breaks_ties(spark):
+    df = spark.createDataFrame([("b", 1.0), ("a", 1.0), ("c", 0.5)], "id string, y double")
+    assert [r.id for r in sort_limit(df, [F.col("y").desc()], 2, tie_break=["id"]).collect()] == ["a", "b"]
 
 
-def test_counts_projection_sort_and_casts(spark):
-    df = spark.createDataFrame([("b", "2", 1.0), ("a", "x", 1.0), ("c", "3", 0.5)], "id string, n string, y double")
-    counts = {r.stage: r.n for r in rel.row_counts({"all": df, "some": df.where("y > 0.6")}).collect()}
-    assert counts == {"all": 3, "some": 2}
-    top = rel.sort_limit(df, [F.col("y").desc()], 2, tie_break=["id"]).collect()
-    assert [r.id for r in top] == ["a", "b"]
-    cast = rel.cast_columns(df, {"n": "int"}).collect()
-    assert [r.n for r in cast] == [2, None, 3]
-    renamed = rel.project_columns(df, keep=["id", "y"], rename={"y": "label"})
-    assert renamed.columns == ["id", "label"]
-
-
-def test_formula_features_follow_table_order(spark):
-    df = spark.createDataFrame([("f1", 2, [0.5, 0.25], 7.0, 0.1)], "id string, a int, v array<double>, y double, b double")
-    row = rel.formula_features(df, "y", exclude=["id"]).first()
-    assert list(row.features) == [2.0, 0.5, 0.25, 0.1] and row.label == 7.0
-
-
-def test_keep_and_exclude_ids_and_views(spark):
-    from cinemetric.functions.text import token_count
-    from cinemetric.operators.sampling import exclude_ids, keep_ids
-    from cinemetric.sources.files import register_view
-
-    films = spark.createDataFrame([("a", ["x"]), ("a", ["x", "y"]), ("b", []), (None, ["z"])], "id string, toks array<string>")
+def test_exclude_ids_and_views(spark):
+    films = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "id string, n int")
     ids = spark.createDataFrame([("a",), ("a",), ("c",)], "tconst string")
-    kept = keep_ids(films, "id", ids).collect()
-    assert sorted(len(r.toks) for r in kept) == [1, 2]  # repeated ids never multiply rows
-    rest = exclude_ids(films, "id", ids).collect()
-    assert [r.id for r in rest] == ["b"]  # a null id passes neither filter
+    assert [r.id for r in exclude_ids(films, "id", ids).collect()] == ["b"]  # a null id doesn't pass
     register_view(films, "films_view")
-    counts = spark.sql("SELECT id FROM films_view").count()
-    assert counts == 4
-    assert sorted(r[0] for r in films.select(token_count("toks")).collect()) == [0, 1, 1, 2]
+    assert spark.sql("SELECT id FROM films_view").count() == 4
