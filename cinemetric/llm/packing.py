@@ -31,7 +31,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Pieces of one length are ranked in groups of about this many, so that a frequent length is no single task's work.
 GROUP_ROWS = 50_000
 #: Entries of a worker's word cache; it starts afresh when full.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 200_000
 
 _ENDING = ".,!?;:"
 

@@ -25,7 +25,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 BEST = 2
 SPACE = "▁"
 #: Characters of the words whose segmentations a worker remembers; it starts afresh when full.
-CACHE_CHARACTERS = 6_000_000
+CACHE_CHARACTERS = 4_000_000
 
 _WHOLE = itemgetter(0)
 
