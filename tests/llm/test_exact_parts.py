@@ -10,33 +10,38 @@ import pandas as pd
 import pytest
 
 from cinemetric.llm import keyword_search
-from cinemetric.llm.keyword_search import _PARTS, _shards, _terms, build_index, search, top_documents
+from cinemetric.llm.keyword_search import _PARTS, _QUERY, _impacts, _shards, _terms, build_index, search, top_documents
 from cinemetric.llm.packing import plan
 from cinemetric.llm.segmentation import MODEL_FILE, SPACE, PieceLattice
 
 
+@pytest.mark.parametrize("bar", [0.0, 3.0])
+@pytest.mark.parametrize("block_docs", [1, 8, 64])
 @pytest.mark.parametrize("seed", range(5))
-def test_best_documents_equal_full_scoring(seed):
+def test_best_documents_equal_full_scoring(monkeypatch, seed, block_docs, bar):
+    monkeypatch.setattr(keyword_search, "BLOCK_DOCS", block_docs)
     random = np.random.default_rng(seed)
     texts = [" ".join(f"w{int(w)}" for w in random.zipf(1.4, random.integers(0, 40)) % 60).encode() for _ in range(700)]
-    row = next(_shards(iter([pd.DataFrame({"id": range(700), "text": texts})]))).iloc[0]
+    row = next(_shards(20.0)(iter([pd.DataFrame({"id": range(700), "text": texts})]))).iloc[0]
     shard = {k: np.frombuffer(row[k], dtype=kind) for k, kind in _PARTS.items()}
-    impacts = shard["counts"] / (shard["counts"] + 1 + shard["lengths"][shard["docs"]] / 20)
-    query = [(int(t), 1.0 + i) for i, t in enumerate(_terms(b"w1 w2 w7 w30 missing"))]
+    impacts = _impacts(shard["docs"], shard["counts"], shard["lengths"], 20.0)
+    query = np.array([(int(t), 1.0 + i) for i, t in enumerate(_terms(b"w1 w2 w7 w30 missing"))], dtype=_QUERY)
     scores = np.zeros(700)
     for doc, text in enumerate(texts):
         words = _terms(text)
         for term, weight in query:
             n = int((words == term).sum())
-            scores[doc] += weight * n / (n + 1 + len(words) / 20)
-    docs, found = top_documents(shard, impacts, query, 10)
-    expected = np.sort(scores[scores > 0])[::-1][:10]
-    assert np.allclose(found, expected) and np.allclose(scores[docs], found)
+            scores[doc] += weight * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(words) / 20))
+    docs, found = top_documents(shard, impacts, query, 10, bar)
+    best = [doc for doc in np.lexsort((np.arange(700), -scores.round(9)))[:10] if scores[doc] > 0]
+    assert shard["ids"][docs[found >= bar]].tolist() == [doc for doc in best if scores[doc] >= bar]
+    assert np.allclose(scores[shard["ids"][docs]], found)
 
 
 def test_search_counts_every_query_word(spark, monkeypatch):
     """Long queries against plain BM25, sent to the shards in several turns; the texts are random words."""
     monkeypatch.setattr(keyword_search, "TURN_TERMS", 50)
+    monkeypatch.setattr(keyword_search, "SHARD_POSTINGS", 2000)
     random = np.random.default_rng(0)
     texts = [" ".join(f"w{int(w)}" for w in random.zipf(1.3, 60) % 400) for _ in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
