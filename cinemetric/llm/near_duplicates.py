@@ -10,8 +10,9 @@ compares all pairs:
    chunk is filed under its five variants with one value left out, and every
    such pair meets under at least one of these keys.  (More distant pairs may
    meet too: of pairs with a similarity of exactly 0.75, one in 20,000 doesn't.)
-2. Under each key, sets are first compared with one hub only, the smallest set
-   under the key, which settles large groups of near copies in linear work.
+2. Under each key, sets are first compared with one hub only, the set that shares
+   its keys with most others.  That is most likely the text that the others were
+   copied from, so large groups of near copies are settled in linear work.
 3. Sets that share a key but are still in different components are compared
    pair by pair.  Where many sets share a key without being alike, because a
    widespread passage fills much of each, candidates are found by their rarest
@@ -151,11 +152,10 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _homes(filed: DataFrame) -> DataFrame:
-    """The keys with members of different components, and the largest of these components for each."""
-    sizes = filed.groupBy("component").agg(F.countDistinct("node").alias("n"))
-    largest = F.max_by("component", F.struct("n", "component")).alias("home")
-    homes = filed.join(sizes, "component").groupBy("key").agg(largest, F.min("component").alias("a"), F.max("component").alias("b"))
-    return homes.where("a <> b").select("key", "home")
+    """The keys with members of different components, and the component with most members under each."""
+    sizes = filed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    homes = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("home"), F.count("*").alias("components"))
+    return homes.where("components > 1").select("key", "home")
 
 
 def _pairs_apart(filed: DataFrame, sets: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def _pairs_apart(filed: DataFrame, sets: DataFrame) -> DataFrame:
     apart = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.home")) | (F.col("x.node") > F.col("y.node")))
     seekers = members.where("component <> home").alias("x")
     pairs = seekers.join(members.alias("y"), (F.col("x.key") == F.col("y.key")) & _may_match("x", "y") & apart)
-    pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    pairs = pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
     x, y = sets.withColumnRenamed("node", "a").alias("x"), sets.withColumnRenamed("node", "b").alias("y")
     return pairs.join(x, "a").join(y, "b").where(_distance("x", "y") <= MAX_DISTANCE).select("a", "b")
 
@@ -204,7 +204,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Returns one row per row of ``docs``: the id, n_shingles (size of its set),
     component_id (the smallest id that it can reach over links, its own
-    included) and kept (whether the id is the component's).  Documents
+    included), kept (whether the id is the component's) and text_hash (xxhash64
+    of the text, which tells rows with equal ids apart).  Documents
     without words or with a null text are linked with nothing.  Rows with
     equal ids share a verdict if their texts do; rows without an id are kept
     only if no row of their group has one.  Other columns are ignored.
@@ -215,14 +216,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = checkpointed(
         rows.where("node is not null")
         .groupBy("node")
-        .agg(F.first("n_shingles").alias("n_shingles"), F.min(F.struct("id", "text_hash")).alias("source"), *chunks)
+        .agg(F.first("n_shingles").alias("n_shingles"), F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")).alias("source"), *chunks)
     )
     filed = sets.select("node", _keys().alias("key"))
-    shared = filed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     met = stored(filed.join(shared, "key"), "shared-keys")
+    ties = met.groupBy("node").agg(F.sum("n").alias("ties"))
+    hubs = met.join(ties, "node").groupBy("key").agg(F.max_by("node", F.struct("ties", "node")).alias("hub"))
 
     first = (
-        met.where("node <> hub")
+        met.join(hubs, "key")
+        .where("node <> hub")
         .select("node", "hub")
         .distinct()
         .join(sets.select("*", one).alias("x"), "node")
@@ -239,7 +243,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = checkpointed(confirmed_links(first, texts))
 
     labels = _component_table(links)
-    placed = checkpointed(met.drop("hub").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    placed = checkpointed(met.drop("n").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
     open_keys = placed.groupBy("key").agg(F.count("*").alias("n")).join(_homes(placed), "key")
     few = placed.join(open_keys.where(F.col("n") <= CROWD).select("key"), "key").withColumn("rank", F.lit(1))
     many = placed.join(open_keys.where(F.col("n") > CROWD).select("key"), "key").select("node", "component").distinct()
@@ -251,10 +255,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lowest = groups.groupBy("component").agg(F.min("id").alias("component_id"))
     named = groups.join(lowest, "component").select("node", "component_id")
     return (
-        rows.select("id", "n_shingles", "node")
+        rows.select("id", "n_shingles", "node", "text_hash")
         .join(named, "node", "left")
         .withColumn("component_id", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")))
-        .select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
     )
 
 

@@ -17,7 +17,7 @@ from cinemetric.llm.near_duplicates import near_duplicate_groups
 from cinemetric.llm.packing import pack_documents, tokenizer_file
 from cinemetric.llm.secret_scan import mask_secrets
 from cinemetric.llm.toxicity import REJECT_FROM, fit_toxicity
-from cinemetric.session import fresh_path
+from cinemetric.session import checkpointed, fresh_path
 
 #: Documents whose likeliest language has a lower probability have no clear language.
 MIN_LANGUAGE_SCORE = 0.3
@@ -38,9 +38,16 @@ def drop_unclear_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    dropped = near_duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """Keep one document of every group of near duplicates.
+
+    Of rows with the same id and text, one stays.  Documents without words all stay.
+    """
+    row_key = [F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")]
+    found = checkpointed(near_duplicate_groups(docs).where("n_shingles > 0").groupBy(*row_key).agg(F.min("kept").alias("kept"), F.count("*").alias("n")))
+    same = docs["doc_id"].eqNullSafe(found["id"]) & (F.xxhash64(docs["text"]) == found["hash"])
+    single = docs.join(found.where("not kept or n > 1"), same, "left_anti")
+    repeated = docs.join(found.where("kept and n > 1"), same, "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
