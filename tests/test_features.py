@@ -113,3 +113,9 @@ def test_odd_lists(spark):
     df = spark.createDataFrame([(None,), ([],), ([None, "a"],), (["a", "a"],)], "toks array<string>")
     assert fitted(df, {"toks": 2})["toks"].keys() == {"a"}
     assert fitted(df.where("false"), {"toks": 2})["toks"] == {}
+
+
+def test_near_pairs_count_both_ways(spark):
+    lists = spark.createDataFrame([("l", ["a", "b", "a"]), ("l", ["b", "c"])], "list string, tokens array<string>")
+    pairs = embedding.near_pairs(lists, 1).collect()
+    assert sorted(tuple(r) for r in pairs) == [("l", "a", "b", 2), ("l", "b", "a", 2), ("l", "b", "c", 1), ("l", "c", "b", 1)]
