@@ -119,3 +119,11 @@ def test_near_pairs_count_both_ways(spark):
     lists = spark.createDataFrame([("l", ["a", "b", "a"]), ("l", ["b", "c"])], "list string, tokens array<string>")
     pairs = embedding.near_pairs(lists, 1).collect()
     assert sorted(tuple(r) for r in pairs) == [("l", "a", "b", 2), ("l", "b", "a", 2), ("l", "b", "c", 1), ("l", "c", "b", 1)]
+
+
+def test_a_training_round_rounds_without_decimals(spark):
+    lists = spark.createDataFrame([("l", ["a", "b", "a"]), ("l", ["b", "c"])], "list string, tokens array<string>")
+    pairs = embedding.near_pairs(lists)
+    state = embedding._round(embedding._start(lists, pairs, {"l": 2}, 1), pairs, 2)
+    plan = state._jdf.queryExecution().optimizedPlan().toString()
+    assert "rint(" in plan.lower() and "round(" not in plan.lower()
