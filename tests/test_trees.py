@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -51,3 +52,14 @@ def test_all_forest_settings_share_one_growth(rows, monkeypatch):
     monkeypatch.setattr(tree_models, "grow", lambda *args: calls.append(args) or trees.grow(*args))
     tuning.cross_validate(rows, [regression.random_forest()], "fold", 3)
     assert len(calls) == 1
+
+
+def test_sorted_rows_give_the_cuts_of_a_histogram():
+    draw = np.random.default_rng(3)
+    at = np.append(np.arange(40), draw.integers(0, 40, 60))
+    code, weight = draw.integers(0, trees.BINS, 100), draw.integers(1, 4, 100).astype(float)
+    total = weight * draw.integers(1, 9, 100)
+    want = trees._best_cuts(trees._histogram(at, 40, code, weight, total))
+    found = trees._best_cuts_of_few(at, code, weight, total)
+    assert np.array_equal(found[0], want[0])
+    assert np.array_equal(found[1][want[0] > 0], want[1][want[0] > 0])
