@@ -223,3 +223,13 @@ def test_changed_tables_change_the_rows(spark, small_dir, scratch):
         with modelling.film_rows(spark, scratch) as films:
             counts.append(films.train_rows + films.test_rows)
     assert 0 < counts[1] < counts[0]
+
+
+def test_kmeans_leaves_caching_to_the_solver(spark, monkeypatch):
+    """The solver reads a cached table anew in every iteration, and keeps the vectors of any other one."""
+    levels = []
+    fit = km.KMeans.fit
+    monkeypatch.setattr(km.KMeans, "fit", lambda self, rows: levels.append(rows.storageLevel) or fit(self, rows))
+    rows = spark.range(40).select(F.array((F.col("id") % 2 + 1).cast("double"), F.lit(1.0)).alias("features"))
+    assert len(km.fit_kmeans(rows, k=2, distance="euclidean").centers) == 2
+    assert [(level.useMemory, level.useDisk) for level in levels] == [(False, False)]
