@@ -127,3 +127,19 @@ def test_a_training_round_rounds_without_decimals(spark):
     state = embedding._round(embedding._start(lists, pairs, {"l": 2}, 1), pairs, 2)
     plan = state._jdf.queryExecution().optimizedPlan().toString()
     assert "rint(" in plan.lower() and "round(" not in plan.lower()
+
+
+def test_a_round_sends_a_token_once_to_each_block(spark, monkeypatch):
+    lists = [[f"t{i}" for i in range(40)]]
+    df = spark.createDataFrame([(tokens,) for tokens in lists], "toks array<string>")
+    whole = fitted(df, {"toks": 3})
+    lists = spark.createDataFrame([("l", tokens) for tokens in lists], "list string, tokens array<string>")
+    pairs = embedding.near_pairs(lists, 40)
+    state = embedding._start(lists, pairs, {"l": 2}, 1)
+    for groups in (1, 4):
+        pulls = embedding._pulls(state, embedding.in_blocks(pairs, groups), 2, groups)
+        # Every token is a neighbour of all others, yet has at most one sum for each group, not for each pair.
+        assert 40 <= pulls.count() <= 40 * groups
+    # Vectors don't depend on the number of blocks.
+    monkeypatch.setattr(embedding, "BLOCK_PAIRS", 5)
+    assert fitted(df, {"toks": 3}) == whole
